@@ -179,7 +179,9 @@ def turn_pairs(conversations: DataFrame) -> DataFrame:
     input the conversation's system text (its lowest system turn), else null. Two equi-joins:
     on ``(conv_id, turn - 1)`` for the user turn and on ``conv_id`` with one aggregated system
     row per conversation."""
-    c = conversations
+    # One row per (conv_id, turn, role): exact copies collapse, and conflicting copies keep
+    # the greatest text, so every id is produced once.
+    c = conversations.groupBy("conv_id", "turn", "role").agg(F.max("text").alias("text"))
     answers = c.where(F.col("role") == "assistant").select(
         "conv_id", "turn", F.col("text").alias("output")
     )
