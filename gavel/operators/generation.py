@@ -95,6 +95,46 @@ def _rowwise_fn(factory: JudgeFactory, settings: GenerationSettings):
     return run
 
 
+_SHIPPED_KEY = "spark.gavel.library.shipped"
+
+
+def ship_library(spark) -> None:
+    """Make this package importable in the Python workers, once per application.
+
+    The model stage's functions and the judge factory are pickled by reference, so the
+    workers import :mod:`gavel`. The package is zipped into the shared checkpoint folder when
+    the session names one (else into a driver-side scratch folder, which Spark serves to the
+    executors itself) and registered with ``addPyFile``."""
+    conf = spark.sparkContext.getConf()
+    if spark.conf.get(_SHIPPED_KEY, None) == "true" or conf.get(_SHIPPED_KEY, None) == "true":
+        return
+    import os
+    import tempfile
+    import uuid
+    import zipfile
+
+    import gavel
+
+    pkg = os.path.dirname(os.path.abspath(gavel.__file__))
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if root and root.startswith("file:"):
+        root = root[len("file:"):]
+    if root and "://" not in root:
+        folder = os.path.join(root, "gavel-lib")
+        os.makedirs(folder, exist_ok=True)
+    else:
+        folder = tempfile.mkdtemp(prefix="gavel-lib-")
+    path = os.path.join(folder, f"gavel-{uuid.uuid4().hex}.zip")
+    with zipfile.ZipFile(path, "w", zipfile.ZIP_DEFLATED) as zf:
+        for base, _, names in os.walk(pkg):
+            for name in names:
+                if name.endswith(".py"):
+                    full = os.path.join(base, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg)))
+    spark.sparkContext.addPyFile(path)
+    spark.conf.set(_SHIPPED_KEY, "true")
+
+
 def generate(df: DataFrame, factory: JudgeFactory, mode: str = BATCHED,
              settings: GenerationSettings | None = None, num_partitions: int | None = None,
              spread_by: str | None = None) -> DataFrame:
@@ -108,6 +148,7 @@ def generate(df: DataFrame, factory: JudgeFactory, mode: str = BATCHED,
     if mode not in MODES:
         raise ValueError(f"unknown generation mode {mode!r}; known: {', '.join(MODES)}")
     settings = settings or GenerationSettings()
+    ship_library(df.sparkSession)
     base = df.drop(*[f.name for f in GENERATED_FIELDS if f.name in df.columns])
     if num_partitions:
         base = (base.repartition(int(num_partitions), spread_by) if spread_by
