@@ -27,3 +27,18 @@ class TableSet:
         if schema is not None:
             reader = reader.schema(schema)
         return reader.parquet(self.path(name))
+
+    def stream(self, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+        """A streaming read of a table with its fixed schema. A table stored as a folder is
+        watched as is; a table stored as one file is watched through its folder, filtered to
+        that file name, so files of the same name that arrive later are picked up too."""
+        import os
+
+        reader = self.spark.readStream.schema(schemas.BY_TABLE[name])
+        if max_files_per_trigger:
+            reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
+        path = self.path(name)
+        if os.path.isfile(path):
+            return reader.option("pathGlobFilter", os.path.basename(path)).parquet(
+                os.path.dirname(path))
+        return reader.parquet(path)
