@@ -178,6 +178,17 @@ def new_staging(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_root(spark)}/gavel-runs/{label}-{uuid.uuid4().hex}"
 
 
+# Pending rows of a run as staged: one folder per commit chunk.
+STAGED = T.StructType([
+    T.StructField("id", T.StringType()),
+    T.StructField("row_idx", T.LongType()),
+    T.StructField("valid", T.BooleanType()),
+    T.StructField("reason", T.StringType()),
+    T.StructField("prompt", T.StringType()),
+    T.StructField("shuffle_pos", T.LongType()),
+    T.StructField("chunk", T.LongType()),
+])
+
 MANIFEST = T.StructType([
     T.StructField("scope", T.StringType()),
     T.StructField("run_seq", T.LongType()),
@@ -209,7 +220,7 @@ class RunResult:
         (which the store cannot hold), from the staged pending rows."""
         stored = self.store.scope_rows(self.scope).where(F.col("run_seq") == F.lit(self.run_seq))
         stored = stored.select(*OUTCOME_COLUMNS)
-        staged = self.spark.read.parquet(f"{self.staging}/pending")
+        staged = self.spark.read.schema(STAGED).parquet(f"{self.staging}/pending")
         unkeyed = staged.where(F.col("id").isNull()).select(
             "id", "row_idx", F.lit(outcomes.BAD_RECORD).alias("status"),
             F.lit(None).cast("double").alias("score"), F.lit(None).cast("string").alias("response"),
@@ -219,14 +230,16 @@ class RunResult:
 
 
 def judge_chunk(rows: DataFrame, factory: JudgeFactory, cfg: ScopeConfig,
-                num_partitions: int | None) -> DataFrame:
+                num_partitions: int | None, keep: tuple = ()) -> DataFrame:
     """Outcomes of staged rows: valid rows go through the model stage, invalid rows become bad
-    records without reaching it."""
-    valid = rows.where(F.col("valid")).select("id", "row_idx", "prompt")
+    records without reaching it. Columns named in ``keep`` are carried through."""
+    keep = list(keep)
+    valid = rows.where(F.col("valid")).select("id", "row_idx", "prompt", *keep)
     gen = generation.generate(valid, factory, cfg.mode, cfg.settings(), num_partitions, "row_idx")
-    judged = outcomes.classify(gen, trim=cfg.mode == generation.ROWWISE).select(*OUTCOME_COLUMNS)
+    judged = outcomes.classify(gen, trim=cfg.mode == generation.ROWWISE).select(
+        *OUTCOME_COLUMNS, *keep)
     bad = rows.where(~F.col("valid")).select(
-        "id", "row_idx", F.lit(outcomes.BAD_RECORD).alias("status"),
+        *keep, "id", "row_idx", F.lit(outcomes.BAD_RECORD).alias("status"),
         F.lit(None).cast("double").alias("score"), F.lit(None).cast("string").alias("response"),
         F.col("reason").alias("error"),
     )
@@ -258,20 +271,23 @@ def rate_scope(spark: SparkSession, tables: TableSet, store: RatingStore,
         staged = pend.select("id", "row_idx", "valid", "reason", "prompt")
         if shuffle:
             staged = positions.shuffle_rows(staged, seed)
+        else:
+            staged = staged.withColumn("shuffle_pos", F.lit(None).cast("long"))
         if chunk_size:
             staged = positions.chunk_rows(staged, chunk_size, "shuffle_pos" if shuffle else "row_idx")
         else:
             staged = staged.withColumn("chunk", F.lit(0).cast("long"))
         run_seq = store.next_run_seq(cfg.scope)
         staged.write.mode("overwrite").partitionBy("chunk").parquet(f"{staging}/pending")
-        top = spark.read.parquet(f"{staging}/pending").agg(F.max("chunk").alias("m")).collect()[0]["m"]
+        top = spark.read.schema(STAGED).parquet(f"{staging}/pending").agg(
+            F.max("chunk").alias("m")).collect()[0]["m"]
         n_chunks = 0 if top is None else int(top) + 1
         spark.createDataFrame([(cfg.scope, run_seq, n_chunks)], MANIFEST).coalesce(1) \
             .write.mode("overwrite").parquet(f"{staging}/manifest")
     else:
         run_seq, n_chunks = int(manifest["run_seq"]), int(manifest["n_chunks"])
 
-    pending = spark.read.parquet(f"{staging}/pending")
+    pending = spark.read.schema(STAGED).parquet(f"{staging}/pending")
     done = set()
     if n_chunks:
         stored = store.scope_rows(cfg.scope).where(F.col("run_seq") == F.lit(run_seq)).select("row_idx")

@@ -63,6 +63,26 @@ class RatingStore:
         write_log(rows, self.path, "append")
 
 
+    def append_runs(self, outcomes: DataFrame) -> None:
+        """Append outcomes of several scopes at once (``scope`` column), each scope under its
+        next run number: one above its highest stored run, 1 for a new scope. The per-scope
+        maxima are one row per scope (bounded by the configuration table) and are broadcast."""
+        top = self.read().groupBy("scope").agg(F.max("run_seq").alias("_top"))
+        rows = outcomes.where(F.col("id").isNotNull()).join(F.broadcast(top), "scope", "left")
+        rows = rows.select(
+            F.col("id").cast("string").alias("id"),
+            "scope",
+            F.col("row_idx").cast("long").alias("row_idx"),
+            (F.coalesce(F.col("_top"), F.lit(0)) + F.lit(1)).cast("long").alias("run_seq"),
+            "status",
+            F.col("score").cast("double").alias("score"),
+            "response",
+            "error",
+            F.current_timestamp().alias("written_at"),
+        )
+        write_log(rows, self.path, "append")
+
+
 def write_log(rows: DataFrame, path: str, mode: str) -> None:
     """Write rating-log rows partitioned by scope."""
     rows.select(*LOG_COLUMNS).write.mode(mode).partitionBy("scope").parquet(path)
