@@ -16,7 +16,8 @@ from gavel.functions.text import merge_request
 from gavel.operators import records
 
 JUDGE_COLUMNS = ("id", "instruction", "input", "output")
-_NULL = F.lit(None).cast("string")
+def _null():
+    return F.lit(None).cast("string")
 
 
 def prompt_assistant(df: DataFrame) -> DataFrame:
@@ -24,7 +25,7 @@ def prompt_assistant(df: DataFrame) -> DataFrame:
     return df.withColumns({
         "input": R.assistant_input(merge_request("instruction", "input"), F.col("output")),
         "instruction": F.lit(R.ASSISTANT_RUBRIC),
-        "output": _NULL,
+        "output": _null(),
     })
 
 
@@ -33,7 +34,7 @@ def prompt_commit(df: DataFrame) -> DataFrame:
     return df.withColumns({
         "input": R.commit_input(merge_request("instruction", "input"), F.col("output")),
         "instruction": F.lit(R.COMMIT_RUBRIC),
-        "output": _NULL,
+        "output": _null(),
     })
 
 
@@ -44,8 +45,8 @@ def prompt_rp_log(df: DataFrame) -> DataFrame:
 
     return df.withColumns({
         "instruction": R.rp_log_instruction(render_transcript("messages", include_system=True)),
-        "input": _NULL,
-        "output": _NULL,
+        "input": _null(),
+        "output": _null(),
     })
 
 
@@ -54,8 +55,8 @@ def prompt_rp_bio(df: DataFrame) -> DataFrame:
     parts = records.split_last_reply(df)
     return parts.withColumns({
         "instruction": R.rp_bio_instruction(F.col("bio"), F.col("history"), F.col("reply")),
-        "input": _NULL,
-        "output": _NULL,
+        "input": _null(),
+        "output": _null(),
     }).drop("history", "reply")
 
 
@@ -72,8 +73,8 @@ def prompt_rp(df: DataFrame) -> DataFrame:
     log_variant = R.rp_log_instruction(render_transcript("messages", include_system=True))
     return df.withColumns({
         "instruction": F.when(F.col("bio").isNotNull(), bio_variant).otherwise(log_variant),
-        "input": _NULL,
-        "output": _NULL,
+        "input": _null(),
+        "output": _null(),
     })
 
 
@@ -98,7 +99,7 @@ def judge_rows(df: DataFrame, rubric: str, kind: str) -> DataFrame:
     if kind in (records.INSTRUCT, "commit"):
         df = records.to_chat(df)
     if "bio" not in df.columns:
-        df = df.withColumn("bio", _NULL)
+        df = df.withColumn("bio", _null())
     return prompt_rp(df)
 
 

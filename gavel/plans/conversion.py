@@ -18,7 +18,8 @@ from gavel.sources.examples import scan_dataset as scan_rows
 from gavel.sources.examples import select_split as split_rows
 from gavel.sources.tables import TableSet
 
-_NULL = F.lit(None).cast("string")
+def _null():
+    return F.lit(None).cast("string")
 
 
 def table_examples(t: TableSet, table: str, dataset: str | None = None) -> DataFrame:
@@ -116,15 +117,15 @@ def parse_records(spark: SparkSession, root: str) -> DataFrame:
     inst = selected_examples(t, defaults.busiest_dataset(t.read("instruct_examples"))).select(
         "id", "row_idx", F.lit(records.INSTRUCT).alias("kind"), "instruction", "input", "output",
         F.lit(None).cast("array<struct<sender:string,text:string>>").alias("messages"),
-        _NULL.alias("bio"))
+        _null().alias("bio"))
     chat = records.normalize(table_examples(t, "chat_examples")).select(
-        "id", "row_idx", F.lit(records.CHAT).alias("kind"), _NULL.alias("instruction"),
-        _NULL.alias("input"), _NULL.alias("output"), "messages", _NULL.alias("bio"))
+        "id", "row_idx", F.lit(records.CHAT).alias("kind"), _null().alias("instruction"),
+        _null().alias("input"), _null().alias("output"), "messages", _null().alias("bio"))
     rp = records.normalize(table_examples(t, "roleplay_examples")).select(
         "id", "row_idx",
         F.when(F.col("model_char").isNotNull(), F.lit(records.ROLEPLAY))
         .otherwise(F.lit(records.CHAT)).alias("kind"),
-        _NULL.alias("instruction"), _NULL.alias("input"), _NULL.alias("output"), "messages",
+        _null().alias("instruction"), _null().alias("input"), _null().alias("output"), "messages",
         F.when(F.col("model_char").isNotNull(), F.col("model_char.description")).alias("bio"))
     return inst.unionByName(chat).unionByName(rp)
 

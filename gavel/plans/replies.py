@@ -200,3 +200,53 @@ FROM r
 
 JUDGE_BATCHED_SQL = _DRY_RUN_REPLIES.replace("{mode}", "batched").replace("{rowwise}", "false")
 JUDGE_ROWWISE_SQL = _DRY_RUN_REPLIES.replace("{mode}", "rowwise").replace("{rowwise}", "true")
+
+
+def _sql_text(text: str) -> str:
+    return "'" + text.replace("'", "''") + "'"
+
+
+def _conversation_answers_sql() -> str:
+    from gavel.functions import rubrics as R
+
+    t = templates.TEMPLATES[templates.DEFAULT_TEMPLATE]
+    tok = "(SELECT coalesce(max(token_text), '') FROM prompt_tokens WHERE template = 'alpaca' AND token_name = 'bos_token')"
+    head = f"replace({_sql_text(t.head)}, '{{bos_token}}', {tok})"
+    return """
+WITH c AS (SELECT conv_id, turn, role, max(text) AS text FROM conversations GROUP BY ALL),
+sys AS (SELECT conv_id, arg_min(text, turn) AS input FROM c WHERE role = 'system' GROUP BY conv_id),
+pairs AS (
+  SELECT CAST(a.conv_id AS VARCHAR) || ':' || CAST(a.turn AS VARCHAR) AS id,
+         u.text AS instruction, s.input, a.text AS output
+  FROM c a
+  JOIN c u ON u.conv_id = a.conv_id AND u.turn = a.turn - 1 AND u.role = 'user'
+  LEFT JOIN sys s ON s.conv_id = a.conv_id
+  WHERE a.role = 'assistant' AND u.text IS NOT NULL AND a.text IS NOT NULL
+),
+judge AS (
+  SELECT id,
+         chr(10) || 'Request:' || chr(10) || '```' || chr(10)
+         || CASE WHEN input IS NULL OR input = '' THEN instruction
+                 ELSE instruction || chr(10) || chr(10) || input END
+         || chr(10) || '```' || chr(10) || 'Candidate Response:' || chr(10) || '```' || chr(10)
+         || output || chr(10) || '```' AS judge_input
+  FROM pairs
+),
+p AS (
+  SELECT id, """ + head + " || " + _sql_text(R.ASSISTANT_RUBRIC) + """
+         || """ + _sql_text(t.input_sep) + """ || judge_input
+         || """ + _sql_text(t.tail + templates.CUE) + """ AS prompt
+  FROM judge
+),
+h AS (SELECT id, ('0x' || substr(md5(prompt), 1, 8))::BIGINT AS h FROM p),
+n AS (SELECT id, 2 + (h // 20) % 9 AS n FROM h)
+SELECT id, n / 2.0 AS score,
+       ' Checked.' || chr(10) || 'Score: ' ||
+       CASE WHEN n % 2 = 0 THEN CAST(n // 2 AS VARCHAR) ELSE CAST(n // 2 AS VARCHAR) || '.5' END
+         AS response
+FROM n
+"""
+
+
+# Accepted ratings of every conversation answer under the dry-run judge (faults off).
+RATE_CONVERSATION_ANSWERS_SQL = _conversation_answers_sql()
