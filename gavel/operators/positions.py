@@ -10,6 +10,7 @@ and group) passes through a window.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -26,21 +27,43 @@ def _partitions(df: DataFrame, num_partitions: int | None) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
 
 
+def materialize(df: DataFrame, label: str) -> DataFrame:
+    """Compute ``df`` once and read it back from stable storage: a reliable checkpoint in the
+    session's checkpoint folder, or (when none is set) a Parquet table in the work folder.
+    Later uses see exactly the same rows, even after an executor is lost; a cache could be
+    recomputed differently."""
+    spark = df.sparkSession
+    if spark.sparkContext.getCheckpointDir():
+        return df.checkpoint(eager=True)
+    from gavel.plans.store_reports import work_root
+
+    path = f"{work_root(spark)}/gavel-tmp/{label}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def dense_positions(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[str],
                     name: str = "row_idx", num_partitions: int | None = None) -> DataFrame:
     """Add ``name``: the 0-based rank of each row within its group by ``order_cols``.
 
-    ``order_cols`` must be unique within a group (ties would be ranked arbitrarily).
-    The spans table is broadcast: it has at most ``num_partitions + groups`` rows."""
+    ``group_cols + order_cols`` must be unique (ties would be ranked arbitrarily). Only those
+    key columns are ranked: they are range-partitioned and sorted, tagged with their partition
+    and place, and materialised once (see :func:`materialize`), so the per-partition counts
+    and the tags come from the same rows. A group larger than a partition is spread over many
+    tasks, and only the table of spans (at most one row per partition and group) passes
+    through a window; it is broadcast. The positions are joined back on the keys; when ``df``
+    is already hash-partitioned on exactly those keys (as after deduplicating on them), the
+    wide rows are not shuffled again."""
     group_cols, order_cols = list(group_cols), list(order_cols)
     keys = group_cols + order_cols
     n = _partitions(df, num_partitions)
     tagged = (
-        df.repartitionByRange(n, *keys)
+        df.select(*keys)
+        .repartitionByRange(n, *keys)
         .sortWithinPartitions(*keys)
         .withColumn("_mid", F.monotonically_increasing_id())
-        .withColumn("_part", F.shiftright("_mid", 33))
     )
+    tagged = materialize(tagged, "positions").withColumn("_part", F.shiftright("_mid", 33))
     spans = tagged.groupBy(*group_cols, "_part").agg(
         F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first")
     )
@@ -51,11 +74,10 @@ def dense_positions(df: DataFrame, group_cols: Sequence[str], order_cols: Sequen
         *group_cols, "_part", "_first",
         F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"),
     )
-    return (
-        tagged.join(F.broadcast(spans), [*group_cols, "_part"])
-        .withColumn(name, F.col("_before") + F.col("_mid") - F.col("_first"))
-        .drop("_mid", "_part", "_first", "_before")
+    ranked = tagged.join(F.broadcast(spans), [*group_cols, "_part"]).select(
+        *keys, (F.col("_before") + F.col("_mid") - F.col("_first")).alias(name)
     )
+    return df.join(ranked, keys)
 
 
 def assign_ids(selected: DataFrame, group: str = "dataset", name_col: str = "dataset",
@@ -69,7 +91,7 @@ def assign_ids(selected: DataFrame, group: str = "dataset", name_col: str = "dat
     if "_has_ids" not in df.columns:
         if "id" in df.columns:
             flags = df.groupBy(group).agg(F.max(F.col("id").isNotNull()).alias("_has_ids"))
-            df = df.join(flags, group)
+            df = df.join(F.broadcast(flags), group)
         else:
             df = df.withColumn("_has_ids", F.lit(False)).withColumn("id", F.lit(None).cast("string"))
     df = dense_positions(df, [group], order_cols, "row_idx", num_partitions)

@@ -24,7 +24,7 @@ from gavel.functions import rubrics, templates
 from gavel.judges import GenerationSettings, JudgeFactory
 from gavel.operators import generation, outcomes, positions, prompts, records
 from gavel.operators.store_views import rerun_candidates
-from gavel.sources.examples import scan_dataset, select_split
+from gavel.sources.examples import selected_rows
 from gavel.sources.schemas import OUTCOME
 from gavel.sources.store import RatingStore
 from gavel.sources.tables import TableSet
@@ -99,8 +99,7 @@ def _table_for(cfg: ScopeConfig) -> str:
 
 
 def _file_examples(raw: DataFrame, cfg: ScopeConfig, num_partitions=None) -> DataFrame:
-    scanned = scan_dataset(raw, cfg.dataset, cfg.files)
-    return positions.assign_ids(select_split(scanned, keep_flags=True), num_partitions=num_partitions)
+    return positions.assign_ids(selected_rows(raw, cfg.dataset, cfg.files), num_partitions=num_partitions)
 
 
 def layout_records(tables: TableSet, cfg: ScopeConfig, num_partitions=None) -> tuple[DataFrame, str]:

@@ -20,7 +20,7 @@ from gavel.functions.text import merge_request as merge_request_col
 from gavel.operators import positions
 from gavel.plans import defaults
 from gavel.sources.examples import scan_dataset as scan_rows
-from gavel.sources.examples import scan_for_scopes
+from gavel.sources.examples import scan_for_scopes, selected_rows
 from gavel.sources.examples import select_split as split_rows
 from gavel.sources.store import scan_ratings as ok_ids
 from gavel.sources.tables import TableSet
@@ -46,8 +46,7 @@ def _scope(t: TableSet, scope: str | None) -> str:
 def selected_examples(t: TableSet, dataset: str, files: Sequence[str] = ()) -> DataFrame:
     """assign_ids over the train split (or the whole unsplit dataset) of one dataset, with
     every value column."""
-    scanned = scan_rows(t.read("instruct_examples"), dataset, files)
-    return positions.assign_ids(split_rows(scanned, keep_flags=True))
+    return positions.assign_ids(selected_rows(t.read("instruct_examples"), dataset, files))
 
 
 def scope_examples(t: TableSet, scope: str) -> DataFrame:
@@ -178,8 +177,9 @@ def _per_scope_selection(t: TableSet) -> tuple[DataFrame, DataFrame]:
     present = examples.select("dataset").distinct()
     wanted = scopes.join(present, "dataset", "left_semi").select("scope", "dataset")
     scanned = scan_for_scopes(examples, scopes)
-    selected = positions.assign_ids(split_rows(scanned, group="scope", keep_flags=True),
-                                    group="scope")
+    loaded = scan_for_scopes(examples, scopes, collapse=False)
+    selected = positions.assign_ids(
+        split_rows(scanned, group="scope", keep_flags=True, flags_from=loaded), group="scope")
     return wanted, selected.select("scope", "id", "row_idx")
 
 
