@@ -34,11 +34,22 @@ class RatingStore:
         return df.select(*LOG_COLUMNS)
 
     def scope_rows(self, scope: str) -> DataFrame:
-        return self.read().where(F.col("scope") == F.lit(scope))
+        """The outcomes of one scope, read from that scope's folder only, so the cost of
+        opening the store does not grow with the number of scopes in it."""
+        folder = f"{self.path}/scope={partition_escape(scope)}"
+        try:
+            df = (self.spark.read.schema(RATING_LOG).option("basePath", self.path)
+                  .parquet(folder))
+        except AnalysisException as exc:
+            if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc) \
+                    or "UNABLE_TO_INFER_SCHEMA" in str(exc):
+                return self.spark.createDataFrame([], RATING_LOG).select(*LOG_COLUMNS)
+            raise
+        return df.select(*LOG_COLUMNS).where(F.col("scope") == F.lit(scope))
 
     def ok_ids(self, scope: str) -> DataFrame:
         """Distinct ids with an accepted rating under ``scope``."""
-        return scan_ratings(self.read(), scope)
+        return scan_ratings(self.scope_rows(scope), scope)
 
     def next_run_seq(self, scope: str) -> int:
         """One above the scope's highest run number, 1 for a new scope (a small aggregate over
@@ -83,6 +94,15 @@ class RatingStore:
         write_log(rows, self.path, "append")
 
 
+# Characters Spark escapes as %XX in partition folder names.
+_ESCAPED = set('"#%\'*/:=?\\\x7f{[]^') | {chr(c) for c in range(0x20)}
+
+
+def partition_escape(value: str) -> str:
+    """A partition value as Spark writes it in a folder name."""
+    return "".join(f"%{ord(ch):02X}" if ch in _ESCAPED else ch for ch in value)
+
+
 def write_log(rows: DataFrame, path: str, mode: str) -> None:
     """Write rating-log rows partitioned by scope."""
     rows.select(*LOG_COLUMNS).write.mode(mode).partitionBy("scope").parquet(path)
