@@ -102,36 +102,37 @@ def ship_library(spark) -> None:
     """Make this package importable in the Python workers, once per application.
 
     The model stage's functions and the judge factory are pickled by reference, so the
-    workers import :mod:`gavel`. The package is zipped into the shared checkpoint folder when
-    the session names one (else into a driver-side scratch folder, which Spark serves to the
-    executors itself) and registered with ``addPyFile``."""
-    conf = spark.sparkContext.getConf()
-    if spark.conf.get(_SHIPPED_KEY, None) == "true" or conf.get(_SHIPPED_KEY, None) == "true":
+    workers import :mod:`gavel`. The package is zipped in memory, written through the Hadoop
+    file system into the shared work folder (the checkpoint folder when the session names
+    one) and registered with ``addPyFile``; Spark hands it to every executor."""
+    if spark.conf.get(_SHIPPED_KEY, None) == "true":
         return
+    import io
     import os
-    import tempfile
     import uuid
     import zipfile
 
     import gavel
+    from gavel.plans.store_reports import work_root
 
     pkg = os.path.dirname(os.path.abspath(gavel.__file__))
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if root and root.startswith("file:"):
-        root = root[len("file:"):]
-    if root and "://" not in root:
-        folder = os.path.join(root, "gavel-lib")
-        os.makedirs(folder, exist_ok=True)
-    else:
-        folder = tempfile.mkdtemp(prefix="gavel-lib-")
-    path = os.path.join(folder, f"gavel-{uuid.uuid4().hex}.zip")
-    with zipfile.ZipFile(path, "w", zipfile.ZIP_DEFLATED) as zf:
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as zf:
         for base, _, names in os.walk(pkg):
-            for name in names:
+            for name in sorted(names):
                 if name.endswith(".py"):
                     full = os.path.join(base, name)
                     zf.write(full, os.path.relpath(full, os.path.dirname(pkg)))
-    spark.sparkContext.addPyFile(path)
+    sc = spark.sparkContext
+    jvm = sc._jvm
+    target = jvm.org.apache.hadoop.fs.Path(f"{work_root(spark)}/gavel-lib/gavel-{uuid.uuid4().hex}.zip")
+    fs = target.getFileSystem(sc._jsc.hadoopConfiguration())
+    out = fs.create(target, True)
+    try:
+        out.write(bytearray(buf.getvalue()))
+    finally:
+        out.close()
+    sc.addPyFile(target.toString())
     spark.conf.set(_SHIPPED_KEY, "true")
 
 

@@ -277,6 +277,10 @@ def rate_scope(spark: SparkSession, tables: TableSet, store: RatingStore,
         else:
             staged = staged.withColumn("chunk", F.lit(0).cast("long"))
         run_seq = store.next_run_seq(cfg.scope)
+        if chunk_size:
+            # Contiguous chunks per task: each task writes files for a few chunks only, so the
+            # staging table has about as many files as tasks plus chunks.
+            staged = staged.repartitionByRange(num_partitions, "chunk", "row_idx")
         staged.write.mode("overwrite").partitionBy("chunk").parquet(f"{staging}/pending")
         top = spark.read.schema(STAGED).parquet(f"{staging}/pending").agg(
             F.max("chunk").alias("m")).collect()[0]["m"]
