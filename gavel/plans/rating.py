@@ -235,8 +235,11 @@ def judge_chunk(rows: DataFrame, factory: JudgeFactory, cfg: ScopeConfig,
     keep = list(keep)
     valid = rows.where(F.col("valid")).select("id", "row_idx", "prompt", *keep)
     gen = generation.generate(valid, factory, cfg.mode, cfg.settings(), num_partitions, "row_idx")
-    judged = outcomes.classify(gen, trim=cfg.mode == generation.ROWWISE).select(
-        *OUTCOME_COLUMNS, *keep)
+    judged = outcomes.classify(gen, trim=cfg.mode == generation.ROWWISE)
+    # A failed generation always carries a reason, even when the backend gave none.
+    judged = judged.withColumn("error", F.when(
+        F.col("status") == F.lit(outcomes.ERROR), F.coalesce(F.col("error"), F.lit("no reply"))
+    ).otherwise(F.col("error"))).select(*OUTCOME_COLUMNS, *keep)
     bad = rows.where(~F.col("valid")).select(
         *keep, "id", "row_idx", F.lit(outcomes.BAD_RECORD).alias("status"),
         F.lit(None).cast("double").alias("score"), F.lit(None).cast("string").alias("response"),
@@ -292,7 +295,7 @@ def rate_scope(spark: SparkSession, tables: TableSet, store: RatingStore,
 
     pending = spark.read.schema(STAGED).parquet(f"{staging}/pending")
     done = set()
-    if n_chunks:
+    if n_chunks and manifest is not None:
         stored = store.scope_rows(cfg.scope).where(F.col("run_seq") == F.lit(run_seq)).select("row_idx")
         done = {r["chunk"] for r in pending.join(stored, "row_idx", "left_semi")
                 .select("chunk").distinct().collect()}
