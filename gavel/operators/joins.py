@@ -1,0 +1,28 @@
+"""Joins against id sets whose size is checked before they are broadcast.
+
+An id set (the rated ids of a scope, the ids to retry) is broadcast only after counting it:
+below the limit every executor gets a copy and the wide example rows are never shuffled for
+the join; above it the join falls back to a shuffle join, where adaptive execution can split
+a hot id. The count is one narrow aggregate over the id column.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# About 2 million short ids: tens of megabytes per executor.
+BROADCAST_ID_LIMIT = 2_000_000
+
+
+def join_ids(rows: DataFrame, ids: DataFrame, how: str, on: str = "id",
+             limit: int = BROADCAST_ID_LIMIT) -> DataFrame:
+    """``rows`` semi- or anti-joined (``how``) with the distinct values of ``ids[on]``,
+    broadcasting the id set when it holds at most ``limit`` values."""
+    if how not in ("left_semi", "left_anti"):
+        raise ValueError("join_ids keeps or drops rows; use left_semi or left_anti")
+    keys = ids.select(on).distinct()
+    n = keys.limit(limit + 1).count()
+    if n <= limit:
+        keys = F.broadcast(keys)
+    return rows.join(keys, on, how)

@@ -23,6 +23,7 @@ from pyspark.sql import types as T
 from gavel.functions import rubrics, templates
 from gavel.judges import GenerationSettings, JudgeFactory
 from gavel.operators import generation, outcomes, positions, prompts, records
+from gavel.operators.joins import join_ids
 from gavel.operators.store_views import rerun_candidates
 from gavel.sources.examples import selected_rows
 from gavel.sources.schemas import OUTCOME
@@ -150,9 +151,9 @@ def pending_examples(tables: TableSet, store: RatingStore | None, cfg: ScopeConf
     recs, kind = layout_records(tables, cfg, num_partitions)
     recs = positions.slice_rows(recs, offset, last_index)
     if store is not None:
-        recs = recs.join(store.ok_ids(cfg.scope), "id", "left_anti")
+        recs = join_ids(recs, store.ok_ids(cfg.scope), "left_anti")
     if only_ids is not None:
-        recs = recs.join(only_ids.select("id").distinct(), "id", "left_semi")
+        recs = join_ids(recs, only_ids, "left_semi")
     return validate(recs, kind, cfg.rubric), kind
 
 

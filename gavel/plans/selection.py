@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from gavel.functions.text import merge_request as merge_request_col
 from gavel.operators import positions
+from gavel.operators.joins import join_ids
 from gavel.plans import defaults
 from gavel.sources.examples import scan_dataset as scan_rows
 from gavel.sources.examples import scan_for_scopes, selected_rows
@@ -128,7 +129,7 @@ def skip_rated(spark: SparkSession, root: str, scope: str | None = None, offset:
     scope = _scope(t, scope)
     rows = positions.slice_rows(scope_examples(t, scope), offset, last_index)
     rated = ok_ids(t.read("rating_log"), scope)
-    return rows.join(rated, "id", "left_anti").select("id", "row_idx")
+    return join_ids(rows, rated, "left_anti").select("id", "row_idx")
 
 
 def chunk_pending(spark: SparkSession, root: str, scope: str | None = None, chunk_size: int = 16,

@@ -26,6 +26,7 @@ from pyspark.sql import types as T
 
 from gavel.judges import JudgeFactory
 from gavel.operators import prompts, records
+from gavel.operators.joins import join_ids
 from gavel.plans.rating import ScopeConfig, judge_chunk
 from gavel.sources.store import RatingStore
 from gavel.sources.tables import TableSet
@@ -84,7 +85,7 @@ def rate_arriving_files(spark: SparkSession, root: str, store: RatingStore, cfg:
         target = f"{out_path}/batch_id={int(batch_id)}"
         run_seq = first_run + int(batch_id)
         if not _exists(spark, target):
-            pending = df.join(store.ok_ids(cfg.scope), "id", "left_anti")
+            pending = join_ids(df, store.ok_ids(cfg.scope), "left_anti")
             pending = records.validate_instruct(pending.withColumn("row_idx", F.col("file_pos")))
             judged = prompts.judge_rows(pending, cfg.rubric, records.INSTRUCT)
             judged = prompts.format_model_prompt(judged, cfg.template, tokens)

@@ -1,0 +1,16 @@
+"""Id-set joins give the same rows whether the id set is broadcast or shuffled."""
+
+from gavel.operators.joins import join_ids
+
+
+def test_both_paths_agree(spark):
+    rows = spark.createDataFrame([(f"k{i % 7}" if i % 5 else None, i) for i in range(60)],
+                                 "id string, n long")
+    ids = spark.createDataFrame([("k1",), ("k2",), ("k2",), ("zz",)], "id string")
+    for how in ("left_anti", "left_semi"):
+        small = sorted(join_ids(rows, ids, how).collect(), key=lambda r: r.n)
+        large = sorted(join_ids(rows, ids, how, limit=1).collect(), key=lambda r: r.n)
+        assert small == large
+    kept = join_ids(rows, ids, "left_anti").collect()
+    assert all(r.id not in ("k1", "k2") for r in kept)
+    assert sum(r.id is None for r in kept) == 12
