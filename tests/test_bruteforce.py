@@ -153,3 +153,27 @@ def test_oversized_prompts_counts(spark, sf001):
         est = len(re.findall(r"\w+|[^\w\s]", text)) + n_special
         assert r.est_tokens == est
         assert r.oversized == (est + 300 > 400)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_parse_records(spark, folder):
+    import os
+
+    root = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    want = set()
+    for r in selected(root, "instruct_examples"):
+        want.add((r["id"], r["row_idx"], "instruct", r["instruction"], r["input"], r["output"], None, None))
+    for r in selected(root, "chat_examples"):
+        msgs = norm(r["messages"])
+        want.add((r["id"], r["row_idx"], "chat", None, None, None,
+                  None if msgs is None else tuple(msgs), None))
+    for r in selected(root, "roleplay_examples"):
+        msgs = norm(r["messages"])
+        char = r["model_char"]
+        want.add((r["id"], r["row_idx"], "roleplay" if char is not None else "chat", None, None, None,
+                  None if msgs is None else tuple(msgs), char["description"] if char else None))
+    got = set()
+    for r in conversion.parse_records(spark, root).collect():
+        msgs = None if r.messages is None else tuple((m.sender, m.text) for m in r.messages)
+        got.add((r.id, r.row_idx, r.kind, r.instruction, r.input, r.output, msgs, r.bio))
+    assert got == want
