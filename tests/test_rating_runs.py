@@ -3,10 +3,8 @@
 import datetime as dt
 import os
 import tempfile
-import uuid
 
 import pytest
-from pyspark.sql import functions as F
 
 from gavel.plans.rating import ScopeConfig, rate_scope, retry_failed, retry_until_settled
 from gavel.sources import schemas
