@@ -65,13 +65,15 @@ def _batched_fn(factory: JudgeFactory, settings: GenerationSettings):
     size = max(int(settings.group_size), 1)
 
     def run(batches):
-        judge = load_judge(factory)
+        judge = None
         carry = None
         for pdf in batches:
             if carry is not None and len(carry):
                 pdf = pd.concat([carry, pdf], ignore_index=True)
             full = (len(pdf) // size) * size
             if full:
+                # Loaded on the first rows, so a task with no rows never loads a model.
+                judge = judge or load_judge(factory)
                 head = pdf.iloc[:full]
                 prompts = head["prompt"].tolist()
                 results = []
@@ -80,6 +82,7 @@ def _batched_fn(factory: JudgeFactory, settings: GenerationSettings):
                 yield _attach(head, results)
             carry = pdf.iloc[full:]
         if carry is not None and len(carry):
+            judge = judge or load_judge(factory)
             yield _attach(carry, _judge_group(judge, carry["prompt"].tolist(), settings))
 
     return run
@@ -87,8 +90,11 @@ def _batched_fn(factory: JudgeFactory, settings: GenerationSettings):
 
 def _rowwise_fn(factory: JudgeFactory, settings: GenerationSettings):
     def run(batches):
-        judge = load_judge(factory)
+        judge = None
         for pdf in batches:
+            if not len(pdf):
+                continue
+            judge = judge or load_judge(factory)
             results = [_one(judge, p, settings, False) for p in pdf["prompt"].tolist()]
             yield _attach(pdf, results)
 

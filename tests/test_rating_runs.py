@@ -114,3 +114,20 @@ def test_unknown_names_fail_before_any_model_call(spark):
         with pytest.raises(ValueError):
             rate_scope(spark, t, store, cfg, f)
     assert f.calls.value == 0
+
+
+def test_run_that_dies_keeps_whole_chunks_and_resumes(spark):
+    from judges import BrokenFactory
+
+    examples = [(f"e{i}", f"q{i}", "x") for i in range(10)]
+    t, store = write_tables(spark, examples)
+    staging = os.path.join(tempfile.mkdtemp(prefix="run-"), "staging")
+    rate_scope(spark, t, store, "sc", counting_factory(spark, fail_marker=None), chunk_size=4,
+               staging=staging, max_chunks=1)
+    with pytest.raises(Exception, match="weights not found"):
+        rate_scope(spark, t, store, "sc", BrokenFactory(), chunk_size=4, staging=staging)
+    assert store.read().count() == 4
+    f = counting_factory(spark, fail_marker=None)
+    done = rate_scope(spark, t, store, "sc", f, chunk_size=4, staging=staging)
+    assert f.prompts.value == 6
+    assert sorted(r.row_idx for r in done.outcomes().collect()) == list(range(10))
