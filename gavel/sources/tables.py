@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gavel.sources import schemas
 
@@ -42,3 +43,26 @@ class TableSet:
             return reader.option("pathGlobFilter", os.path.basename(path)).parquet(
                 os.path.dirname(path))
         return reader.parquet(path)
+
+
+class CatalogTables(TableSet):
+    """The same named tables from a catalog database (``<database>.<name>``) instead of a
+    folder. Known tables are projected to their fixed schemas, so jobs see the same columns
+    and types whatever the storage format."""
+
+    def __init__(self, spark: SparkSession, database: str):
+        super().__init__(spark, database)
+        self.database = database
+
+    def path(self, name: str) -> str:
+        return f"{self.database}.{name}"
+
+    def read(self, name: str) -> DataFrame:
+        df = self.spark.read.table(self.path(name))
+        schema = schemas.BY_TABLE.get(name)
+        if schema is None:
+            return df
+        return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+
+    def stream(self, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+        return self.spark.readStream.table(self.path(name))

@@ -54,3 +54,16 @@ def test_csv_and_parquet(spark):
     spark.createDataFrame([(i, f"q{i}", "a") for i in range(30)], RECORD).coalesce(1).write.parquet(pq)
     rows = load_files(spark, [pq], "demo", "parquet", RECORD).collect()
     assert sorted((r.file_pos, r.line) for r in rows) == [(i, i) for i in range(30)]
+
+
+def test_catalog_tables(spark):
+    from gavel.plans.store_reports import latest_ratings
+    from gavel.sources.tables import CatalogTables
+
+    spark.sql("CREATE DATABASE IF NOT EXISTS gavel_test")
+    log = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001", "rating_log.parquet"))
+    log.write.mode("overwrite").saveAsTable("gavel_test.rating_log")
+    t = CatalogTables(spark, "gavel_test")
+    assert t.read("rating_log").schema.names == log.schema.names
+    assert t.read("rating_log").count() == log.count()
+    spark.sql("DROP TABLE gavel_test.rating_log")
