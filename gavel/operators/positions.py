@@ -22,9 +22,13 @@ DEFAULT_SEED = 4
 
 
 def _partitions(df: DataFrame, num_partitions: int | None) -> int:
+    """Range partitions for ranking: as given, else the larger of the session's shuffle
+    partitions and the cluster's cores, so every core ranks a slice of the keys."""
     if num_partitions:
         return int(num_partitions)
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    spark = df.sparkSession
+    shuffle = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    return max(shuffle, spark.sparkContext.defaultParallelism)
 
 
 def materialize(df: DataFrame, label: str) -> DataFrame:
