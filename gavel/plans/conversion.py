@@ -291,3 +291,54 @@ JOIN c u ON u.conv_id = a.conv_id AND u.turn = a.turn - 1 AND u.role = 'user'
 LEFT JOIN sys s ON s.conv_id = a.conv_id
 WHERE a.role = 'assistant'
 """
+
+# Roleplay records of the busiest roleplay dataset, senders normalised, with the bio and the
+# first failing check of the roleplay rules (no model reply required).
+_ROLEPLAY_CTE = _TABLE_CTE.format(table="roleplay_examples", ids=_NATIVE_IDS) + """,
+norm AS (
+  SELECT id, row_idx, model_char.description AS bio,
+         list_transform(messages, lambda m: {'sender': """ + _SENDER.format(r="m.role") + """, 'text': m.content}) AS msgs
+  FROM ids
+),
+checked AS (
+  SELECT *,
+    CASE WHEN msgs IS NULL OR len(msgs) = 0 THEN 'no messages'
+         WHEN len(list_filter(msgs, lambda m: m.sender IS NULL)) > 0 THEN 'unknown sender'
+         WHEN len(list_filter(msgs, lambda m: m.text IS NULL)) > 0 THEN 'null message text'
+    END AS reason
+  FROM norm
+)
+"""
+
+# Transcript of all messages, and of all but the last without system messages.
+_FULL_TRANSCRIPT = "coalesce(array_to_string(list_transform(msgs, lambda m: " + _LINE + "), chr(10)), '')"
+_BIO_HISTORY = ("coalesce(array_to_string(list_transform(list_filter(msgs[1:len(msgs) - 1], "
+                "lambda m: m.sender <> 'system'), lambda m: " + _LINE + "), chr(10)), '')")
+
+VALIDATE_ROLEPLAY_RECORDS_SQL = _ROLEPLAY_CTE + """
+SELECT id, row_idx, reason IS NULL AS valid, reason FROM checked
+"""
+
+SPLIT_LAST_REPLY_SQL = _ROLEPLAY_CTE + """
+SELECT id, row_idx, bio, """ + _BIO_HISTORY + """ AS history, msgs[len(msgs)].text AS reply
+FROM checked WHERE reason IS NULL AND bio IS NOT NULL
+"""
+
+_NO_MESSAGES = "CAST(NULL AS STRUCT(sender VARCHAR, text VARCHAR)[])"
+_NORMALISED = "list_transform(messages, lambda m: {'sender': " + _SENDER.format(r="m.role") + ", 'text': m.content})"
+
+PARSE_RECORDS_SQL = (
+    "SELECT * FROM (" + _TABLE_CTE.format(table="instruct_examples", ids=_NATIVE_IDS) + """
+SELECT id, row_idx, 'instruct' AS kind, instruction, input, output, """ + _NO_MESSAGES + """ AS messages,
+       CAST(NULL AS VARCHAR) AS bio
+FROM ids)
+UNION ALL
+SELECT * FROM (""" + _TABLE_CTE.format(table="chat_examples", ids=_NATIVE_IDS) + """
+SELECT id, row_idx, 'chat', NULL, NULL, NULL, """ + _NORMALISED + """, NULL FROM ids)
+UNION ALL
+SELECT * FROM (""" + _TABLE_CTE.format(table="roleplay_examples", ids=_NATIVE_IDS) + """
+SELECT id, row_idx, CASE WHEN model_char IS NOT NULL THEN 'roleplay' ELSE 'chat' END, NULL, NULL,
+       NULL, """ + _NORMALISED + """,
+       CASE WHEN model_char IS NOT NULL THEN model_char.description END
+FROM ids)
+""")
