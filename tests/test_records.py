@@ -45,6 +45,7 @@ def test_empty_transcript(spark):
 
 
 def test_chat_validation(spark):
+    # Made-up message lists for the test.
     lists = [
         [{"sender": "human", "text": "q"}, {"sender": "model", "text": "a"}],
         [],
@@ -63,6 +64,7 @@ def test_chat_validation(spark):
 
 
 def test_to_instruct(spark):
+    # Made-up chats for the test.
     lists = [
         [{"sender": "human", "text": "q"}, {"sender": "model", "text": "a"},
          {"sender": "human", "text": "later"}],

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from gavel.functions.text import extract_score, merge_request, strip_echo
 
-# Replies and the score each must give: the first unanchored "Score: N" (N in 0..5, maybe
+# Made-up judge replies and the score each must give: the first unanchored "Score: N" (N in 0..5, maybe
 # ".5"), case-sensitive apart from the first letter, exactly one space.
 SCORE_CASES = [
     ("ok\nScore: 4", 4.0),
