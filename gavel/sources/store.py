@@ -104,8 +104,14 @@ def partition_escape(value: str) -> str:
 
 
 def write_log(rows: DataFrame, path: str, mode: str) -> None:
-    """Write rating-log rows partitioned by scope."""
-    rows.select(*LOG_COLUMNS).write.mode(mode).partitionBy("scope").parquet(path)
+    """Write rating-log rows partitioned by scope.
+
+    The rows are rebalanced by scope first, so each scope folder gets a few files of a
+    reasonable size instead of one per upstream task; adaptive execution splits a scope too
+    large for one task. A rebalance is a plain shuffle, with no sampling pass, so the model
+    stage upstream of an append is never run twice."""
+    out = rows.select(*LOG_COLUMNS).hint("rebalance", "scope")
+    out.write.mode(mode).partitionBy("scope").parquet(path)
 
 
 def scan_ratings(log: DataFrame, scope: str) -> DataFrame:
