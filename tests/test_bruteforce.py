@@ -177,3 +177,25 @@ def test_parse_records(spark, folder):
         msgs = None if r.messages is None else tuple((m.sender, m.text) for m in r.messages)
         got.add((r.id, r.row_idx, r.kind, r.instruction, r.input, r.output, msgs, r.bio))
     assert got == want
+
+
+def test_run_cost_estimate(spark, sf001):
+    from gavel.plans.prompting import estimated_tokens, run_cost_estimate
+
+    got = {r.scope: r for r in run_cost_estimate(spark, sf001).collect()}
+    exact = {r.scope: r for r in selection.pending_counts(spark, sf001).collect()}
+    alpaca = {s for (s,) in duckdb_rows(sf001, "SELECT scope FROM judge_scopes WHERE layout = 'alpaca' AND rubric = 'assistant'")}
+    assert set(got) == set(exact) & alpaca
+    for scope, r in got.items():
+        assert r.pending_rows == exact[scope].pending_rows
+        assert r.judged_rows <= r.pending_rows
+    # The default dataset's first scope, sized prompt by prompt.
+    scope = selection._scope(selection._tables(spark, sf001), None)
+    template = duckdb_rows(sf001, f"SELECT template FROM judge_scopes WHERE scope = '{scope}'")[0][0]
+    specials = sorted({t for _, _, t in duckdb_rows(sf001, "SELECT * FROM prompt_tokens") if t})
+    rows = prompting.format_model_prompt(spark, sf001, template=template)
+    pending = {r.id for r in selection.skip_rated(spark, sf001, scope=scope).collect()}
+    sizes = [r.n for r in rows.select("id", estimated_tokens("prompt", specials).alias("n")).collect()
+             if r.id in pending]
+    assert got[scope].est_prompt_tokens == sum(sizes)
+    assert got[scope].max_prompt_tokens == (max(sizes) if sizes else None)
