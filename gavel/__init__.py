@@ -8,7 +8,8 @@ that an interrupted run resumes where it stopped.
 
 Subpackages:
 
-* ``sources``   - fixed-schema readers for the example tables and the rating store.
+* ``sources``   - fixed-schema readers for the example tables (a folder, a catalog database,
+  or raw JSON Lines / CSV / Parquet dataset files) and the rating store.
 * ``functions`` - Column builders: request merge, transcripts, senders, score extraction,
   rubrics, model prompt templates, keys.
 * ``operators`` - DataFrame -> DataFrame steps: positions and ids, record conversion and
