@@ -189,13 +189,18 @@ def test_run_cost_estimate(spark, sf001):
     for scope, r in got.items():
         assert r.pending_rows == exact[scope].pending_rows
         assert r.judged_rows <= r.pending_rows
-    # The default dataset's first scope, sized prompt by prompt.
-    scope = selection._scope(selection._tables(spark, sf001), None)
-    template = duckdb_rows(sf001, f"SELECT template FROM judge_scopes WHERE scope = '{scope}'")[0][0]
-    specials = sorted({t for _, _, t in duckdb_rows(sf001, "SELECT * FROM prompt_tokens") if t})
-    rows = prompting.format_model_prompt(spark, sf001, template=template)
-    pending = {r.id for r in selection.skip_rated(spark, sf001, scope=scope).collect()}
-    sizes = [r.n for r in rows.select("id", estimated_tokens("prompt", specials).alias("n")).collect()
-             if r.id in pending]
-    assert got[scope].est_prompt_tokens == sum(sizes)
-    assert got[scope].max_prompt_tokens == (max(sizes) if sizes else None)
+    # Every scope of the default dataset, sized prompt by prompt in its own template.
+    first = selection._scope(selection._tables(spark, sf001), None)
+    dataset = duckdb_rows(sf001, f"SELECT dataset FROM judge_scopes WHERE scope = '{first}'")[0][0]
+    scopes = duckdb_rows(sf001, "SELECT scope, template FROM judge_scopes WHERE layout = 'alpaca' "
+                                f"AND rubric = 'assistant' AND dataset = '{dataset}'")
+    assert len(scopes) > 1
+    for scope, template in scopes:
+        specials = sorted({t for tpl, _, t in duckdb_rows(sf001, "SELECT * FROM prompt_tokens")
+                           if t and tpl == template})
+        rows = prompting.format_model_prompt(spark, sf001, template=template)
+        pending = {r.id for r in selection.skip_rated(spark, sf001, scope=scope).collect()}
+        sizes = [r.n for r in rows.select("id", estimated_tokens("prompt", specials).alias("n")).collect()
+                 if r.id in pending]
+        assert got[scope].est_prompt_tokens == sum(sizes)
+        assert got[scope].max_prompt_tokens == (max(sizes) if sizes else None)
