@@ -204,3 +204,18 @@ def test_run_cost_estimate(spark, sf001):
                  if r.id in pending]
         assert got[scope].est_prompt_tokens == sum(sizes)
         assert got[scope].max_prompt_tokens == (max(sizes) if sizes else None)
+
+
+@pytest.mark.parametrize("specials", [
+    {"alpaca": ["</s>", "<s>"], "chatml": ["<|im_end|>", "<|im_start|>"], "vicuna": ["\n", "<s>"]},
+    {"alpaca": ["im_end"], "chatml": ["<s>", "<s>x"], "vicuna": []},
+])
+def test_per_template_counts_match_direct_counts(spark, specials):
+    from gavel.plans.prompting import _per_template_counts, estimated_tokens
+
+    texts = ["a<s>b</s>\n\nc", "x<|im_end|>\ny<|im_start|>z", "im_end<s>x done", "", "ünï<s>\n"]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = df.select(*_per_template_counts(spark, "t", specials)).collect()
+    names = ["alpaca", "chatml", "vicuna"]
+    want = df.select(*[estimated_tokens("t", specials[n]).alias(n) for n in names]).collect()
+    assert [tuple(r) for r in got] == [tuple(r) for r in want]
