@@ -1,11 +1,12 @@
 """Dense positions, ids, slices, a repeatable shuffle and commit chunks.
 
 Positions are global ranks within a group (a dataset or a scope). They are computed without
-a window over the whole group: rows are range-partitioned and sorted on the order keys, each
-partition's span of a group is counted, and a row's position is the count of the group's rows
-in earlier partitions plus its place within its partition. A group larger than a partition is
-therefore spread over many tasks, and only the table of spans (at most one row per partition
-and group) passes through a window.
+a window over the whole group: the key columns alone are range-partitioned and sorted, tagged
+with their partition and place, and written once to the checkpoint folder; each partition's
+span of a group is counted, and a row's position is the count of the group's rows in earlier
+partitions plus its place within its partition. A group larger than a partition is therefore
+spread over many tasks, only the table of spans (at most one row per partition and group)
+passes through a window, and the positions are joined back to the rows on their keys.
 """
 
 from __future__ import annotations
