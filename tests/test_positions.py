@@ -82,3 +82,20 @@ def test_chunks(spark):
     for r in out:
         sizes[r.chunk] = sizes.get(r.chunk, 0) + 1
     assert sizes == {0: 5, 1: 5, 2: 5, 3: 5, 4: 3}
+
+
+def test_positions_without_a_checkpoint_folder(spark, monkeypatch):
+    df = selected_rows(demo(spark, 30, ids=True), "demo")
+    with_folder = ids_of(positions.assign_ids(df, num_partitions=4))
+    monkeypatch.setattr(type(spark.sparkContext), "getCheckpointDir", lambda self: None)
+    real_get = spark.conf.get
+
+    def conf_get(key, *default):
+        if key == "spark.checkpoint.dir":
+            return default[0] if default else None
+        return real_get(key, *default)
+
+    monkeypatch.setattr(spark.conf, "get", conf_get)
+    without = ids_of(positions.assign_ids(df, num_partitions=4))
+    assert with_folder == without
+    assert [r[0] for r in without] == list(range(30))
