@@ -140,19 +140,22 @@ def test_quartiles_are_close_in_rank(spark, sf001):
 
 def test_oversized_prompts_counts(spark, sf001):
     rows = prompting.oversized_prompts(spark, sf001, token_budget=400).collect()
-    prompts = dict(duckdb_rows(sf001, "SELECT reply_id, prompt FROM judge_replies"))
+    prompts = {r: (s, p) for r, s, p in duckdb_rows(sf001, "SELECT reply_id, scope, prompt FROM judge_replies")}
+    scopes = {s: (t, m) for s, t, m in duckdb_rows(sf001, "SELECT scope, template, max_reply_tokens FROM judge_scopes")}
+    tokens = duckdb_rows(sf001, "SELECT * FROM prompt_tokens")
     assert len(rows) == len(prompts)
-    specials = sorted({t for _, _, t in duckdb_rows(sf001, "SELECT * FROM prompt_tokens") if t},
-                      key=len, reverse=True)
     for r in rows:
-        text = prompts[r.reply_id]
+        scope, text = prompts[r.reply_id]
+        template, limit = scopes.get(scope, (None, 300))
+        specials = sorted({t for tpl, _, t in tokens if t and (template is None or tpl == template)},
+                          key=len, reverse=True)
         n_special = 0
         for s in specials:
             n_special += text.count(s)
             text = text.replace(s, " ")
         est = len(re.findall(r"\w+|[^\w\s]", text)) + n_special
-        assert r.est_tokens == est
-        assert r.oversized == (est + 300 > 400)
+        assert (r.template, r.est_tokens, r.reply_limit) == (template, est, limit)
+        assert r.oversized == (est + limit > 400)
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
