@@ -8,11 +8,14 @@ with the probability of the multisets' weighted Jaccard similarity. Points are d
 time and a process stops as soon as it can't improve its document's signature, so most shingles
 cost one draw.
 
-Signatures are cut into bands. Documents that share a band's hash are compared exactly: first
-each with a pivot of the bucket, which settles large groups in linear work; then, in buckets that
-still hold several classes, every two documents of different classes. Links of at least
-``similarity`` join documents to classes. Only documents with different word sequences are
-compared; copies share one entry throughout.
+Signatures are cut into bands, and documents that share a band's hash (a bucket) are compared
+exactly. Work stays linear in a bucket's size: first each document is compared with a random pivot
+of each of its buckets, which settles large groups; then buckets that still hold several classes
+are dealt at random into tables of about ``TABLE`` documents, and every two documents of different
+classes at a table are compared. Most buckets are one table, so all of their pairs are looked at;
+in a larger one a document meets others at up to ``BANDS`` tables. Links of at least ``similarity``
+join documents to classes. Only documents with different word sequences are compared; copies share
+one entry throughout.
 
 A document of fewer than five words is one shingle; null texts and texts without words are alone
 in their classes. Equal word sequences are always one class.
@@ -34,6 +37,7 @@ BANDS, ROWS = 24, 4
 PLACES = BANDS * ROWS
 SIMILARITY = 0.8
 PIVOT_ROUNDS = 2
+TABLE = 32
 SLICE_WORDS = 1_000_000
 
 
@@ -148,7 +152,7 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
         F.min(F.struct("doc_id", "text_hash")).alias("first"), F.first("bands").alias("bands"))
     buckets = entries.select("key", F.explode("bands").alias("bucket"))
     crowded = buckets.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    members = settled(buckets.join(crowded, "bucket").select("bucket", "key"))
+    members = settled(buckets.join(crowded, "bucket").select("bucket", "key", "n"))
     wanted = entries.join(members.select("key").distinct(), "key").select("key", "first.*")
     texts = join_rows(docs.select("doc_id", "text"), wanted, "inner")
     sets = settled(texts.select("key", shingle_set(F.col("text")).alias("elements"))
@@ -159,20 +163,22 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
         if turn:
             known = components(links)
             here = members.join(known, members["key"] == known["node"], "left").select(
-                "bucket", "key", F.coalesce("component", "key").alias("class"))
+                "bucket", "key", "n", F.coalesce("component", "key").alias("class"))
             mixed = here.groupBy("bucket").agg(F.min("class").alias("x"), F.max("class").alias("y"))
             here = here.join(mixed.where("x <> y").select("bucket"), "bucket")
         else:
             here = members.withColumn("class", F.col("key"))
         if turn < PIVOT_ROUNDS:
             pivot = here.groupBy("bucket").agg(
-                F.min(F.struct(F.xxhash64("key", F.lit(turn)).alias("h"), "key", "class")).alias("p"))
+                F.min(F.struct(F.xxhash64("key", "bucket", F.lit(turn)).alias("h"), "key", "class")).alias("p"))
             pairs = here.join(pivot, "bucket").where(F.col("class") != F.col("p.class")).select(
                 F.col("key").alias("a"), F.col("p.key").alias("b"))
         else:
-            other = here.toDF("bucket", "b", "other")
-            pairs = here.join(other, "bucket").where(F.col("class") < F.col("other")).select(
-                F.col("key").alias("a"), "b")
+            table = F.pmod(F.xxhash64("key", "bucket"), F.ceil(F.col("n") / TABLE))
+            here = here.select("bucket", table.alias("table"), "key", "class")
+            other = here.toDF("bucket", "table", "b", "other")
+            pairs = here.join(other, ["bucket", "table"]).where(F.col("class") < F.col("other")) \
+                .select(F.col("key").alias("a"), "b")
         new = _alike(pairs.distinct(), sets, similarity)
         links = settled(new if links is None else links.union(new))
 
