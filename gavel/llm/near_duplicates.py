@@ -11,9 +11,10 @@ cost one draw.
 Signatures are cut into bands, and documents that share a band's hash (a bucket) are compared
 exactly. Work stays linear in a bucket's size: first each document is compared with a random pivot
 of each of its buckets, which settles large groups; then buckets that still hold several classes
-are dealt at random into tables of about ``TABLE`` documents, and every two documents of different
-classes at a table are compared. Most buckets are one table, so all of their pairs are looked at;
-in a larger one a document meets others at up to ``BANDS`` tables. Links of at least ``similarity``
+are dealt at random to tables, and every two documents of different classes at a table are
+compared. A bucket of up to ``TABLE`` documents is one table, so all of its pairs are looked at; a
+larger one has tables of about ``SEATS``, and its documents, which mostly share many large buckets,
+meet new ones at each. Links of at least ``similarity``
 join documents to classes. Only documents with different word sequences are compared; copies share
 one entry throughout.
 
@@ -37,7 +38,7 @@ BANDS, ROWS = 24, 4
 PLACES = BANDS * ROWS
 SIMILARITY = 0.8
 PIVOT_ROUNDS = 2
-TABLE = 32
+TABLE, SEATS = 32, 8
 SLICE_WORDS = 1_000_000
 
 
@@ -174,7 +175,8 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
             pairs = here.join(pivot, "bucket").where(F.col("class") != F.col("p.class")).select(
                 F.col("key").alias("a"), F.col("p.key").alias("b"))
         else:
-            table = F.pmod(F.xxhash64("key", "bucket"), F.ceil(F.col("n") / TABLE))
+            tables = F.when(F.col("n") <= TABLE, 1).otherwise(F.ceil(F.col("n") / SEATS))
+            table = F.pmod(F.xxhash64("key", "bucket"), tables)
             here = here.select("bucket", table.alias("table"), "key", "class")
             other = here.toDF("bucket", "table", "b", "other")
             pairs = here.join(other, ["bucket", "table"]).where(F.col("class") < F.col("other")) \
