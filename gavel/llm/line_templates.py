@@ -90,12 +90,17 @@ def drop_recurring_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS,
     went = unused(docs, "lines")
     gone = lines.join(recurring.select("template"), "template").groupBy("doc_id", "text_hash").agg(
         F.collect_set("line").alias(went))
-    every = F.split("text", "\n")
-    kept = F.array_except(F.sequence(F.lit(0), F.size(every) - 1), went)
-    rest = F.array_join(F.transform(kept, lambda i: F.get(every, i)), "\n")
-    changed = F.col(went).isNotNull() & (F.trim(rest) != "")
-    return join_rows(docs, gone, "left").select(
-        *[F.when(changed, rest).otherwise(F.col(c)).alias(c) if c == "text" else F.col(c)
+    left = unused(docs, "left")
+
+    def without(lines: Column) -> Column:
+        kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), went)
+        return F.array_join(F.transform(kept, lambda i: F.get(lines, i)), "\n")
+
+    # The lines are bound as an array's only element, so that a text is split once.
+    rest = F.get(F.transform(F.array(F.split("text", "\n")), without), F.lit(0))
+    changed = F.col(went).isNotNull() & (F.trim(left) != "")
+    return join_rows(docs, gone, "left").withColumn(left, F.when(F.col(went).isNotNull(), rest)).select(
+        *[F.when(changed, F.col(left)).otherwise(F.col(c)).alias(c) if c == "text" else F.col(c)
           for c in docs.columns],
         F.when(changed, F.size(went)).otherwise(0).alias(dropped))
 
