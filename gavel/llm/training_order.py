@@ -105,10 +105,11 @@ def in_training_order(docs: DataFrame, path: str, key: int, length: int = LENGTH
     token_sequences(docs, path, length).write.option("compression", "zstd").parquet(folder)
     rows = spark.read.parquet(folder)
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    parts = rows.groupBy("part").agg(F.count(F.lit(1)).alias("n")).select(  # a row for each task
+    # One row for each task that wrote sequences, small enough to be sent to every task.
+    parts = rows.groupBy("part").agg(F.count(F.lit(1)).alias("n")).select(
         "part", "n", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("before"))
     n = rows.count()
-    placed = rows.join(parts, "part").withColumn("slot", slot(F.col("before") + F.col("at"), n, key))
+    placed = rows.join(F.broadcast(parts), "part").withColumn("slot", slot(F.col("before") + F.col("at"), n, key))
     shards = max(1, -(-n // shard_rows))
     return placed.select("slot", F.expr(f"cast(slot div {shard_rows} as int)").alias("shard"),
                          "n_tokens", "doc_ids", "ids") \
