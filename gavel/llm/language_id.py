@@ -83,7 +83,8 @@ def learn(docs: DataFrame, per_language: int = PER_LANGUAGE) -> dict[str, np.nda
             for lang, text in zip(rows["lang"], rows["text"]):
                 if (v := text_vector(text)) is not None:
                     sums[lang] = sums.get(lang, 0) + v
-        yield pd.DataFrame({"lang": list(sums), "v": [v.tolist() for v in sums.values()]})
+        if sums:
+            yield pd.DataFrame({"lang": list(sums), "v": [v.tolist() for v in sums.values()]})
 
     parts = (sample.select("lang", "text").repartition(16)
              .mapInPandas(bundle, "lang string, v array<double>").collect())

@@ -113,7 +113,7 @@ def in_training_order(docs: DataFrame, path: str, key: int, length: int = LENGTH
     shards = max(1, -(-n // shard_rows))
     return placed.select("slot", F.expr(f"cast(slot div {shard_rows} as int)").alias("shard"),
                          "n_tokens", "doc_ids", "ids") \
-        .repartitionById(shards, F.col("shard")).sortWithinPartitions("slot")
+        .repartitionById(shards, F.col("shard")).sortWithinPartitions("shard", "slot")
 
 
 def write_shards(ordered: DataFrame, folder: str) -> None:
