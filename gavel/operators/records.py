@@ -68,10 +68,9 @@ def validate_commit(df: DataFrame) -> DataFrame:
 
 
 def to_chat(df: DataFrame) -> DataFrame:
-    """Instruction records with an instruction and an output as two-message chats: the human
-    request (instruction and input merged), then the model answer."""
-    kept = df.where(F.col("instruction").isNotNull() & F.col("output").isNotNull())
-    return kept.withColumn(
+    """Instruction records as two-message chats: the human request (instruction and input
+    merged), then the model answer. Every record is kept, so that a bad one can be reported."""
+    return df.withColumn(
         "messages",
         F.array(
             F.struct(F.lit(M.HUMAN).alias("sender"),

@@ -88,7 +88,8 @@ def to_chat(spark: SparkSession, root: str, dataset: str | None = None) -> DataF
     """Instruction records as two-message chats."""
     t = TableSet(spark, root)
     rows = selected_examples(t, dataset or defaults.busiest_dataset(t.read("instruct_examples")))
-    return records.to_chat(rows).select("id", "row_idx", "messages")
+    whole = rows.where(F.col("instruction").isNotNull() & F.col("output").isNotNull())
+    return records.to_chat(whole).select("id", "row_idx", "messages")
 
 
 def render_transcript(spark: SparkSession, root: str, dataset: str | None = None) -> DataFrame:

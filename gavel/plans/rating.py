@@ -28,7 +28,7 @@ from gavel.operators.store_views import rerun_candidates
 from gavel.sources.examples import selected_rows
 from gavel.sources.schemas import OUTCOME
 from gavel.sources.store import RatingStore
-from gavel.sources.tables import TableSet
+from gavel.sources.tables import TableSet, read_existing
 
 LAYOUTS = ("alpaca", "chat", "roleplay", "turns")
 OUTCOME_COLUMNS = [f.name for f in OUTCOME.fields]
@@ -197,11 +197,8 @@ MANIFEST = T.StructType([
 
 
 def _read_manifest(spark: SparkSession, staging: str):
-    try:
-        rows = spark.read.schema(MANIFEST).parquet(f"{staging}/manifest").collect()
-    except Exception:
-        return None
-    return rows[0] if rows else None
+    found = read_existing(spark, f"{staging}/manifest", MANIFEST)
+    return found.first() if found is not None else None
 
 
 @dataclass
@@ -259,7 +256,8 @@ def rate_scope(spark: SparkSession, tables: TableSet, store: RatingStore,
 
     ``chunk_size`` splits the pending rows into commits (by position, or by shuffled position
     when ``shuffle``); ``max_chunks`` stops after that many commits in this call, and calling
-    again with the same ``staging`` folder resumes from the first uncommitted chunk.
+    again with the same ``staging`` folder judges the staged rows that the store lacks, also those
+    of a chunk whose commit was cut short.
     ``only_ids`` limits the run to those ids (used to retry failures). ``num_partitions``
     spreads the model stage over that many tasks (default: the cluster's parallelism)."""
     cfg = scope if isinstance(scope, ScopeConfig) else ScopeConfig.load(tables.read("judge_scopes"), scope)
@@ -295,15 +293,14 @@ def rate_scope(spark: SparkSession, tables: TableSet, store: RatingStore,
         run_seq, n_chunks = int(manifest["run_seq"]), int(manifest["n_chunks"])
 
     pending = spark.read.schema(STAGED).parquet(f"{staging}/pending")
-    done = set()
+    chunks = range(n_chunks)
     if n_chunks and manifest is not None:
         stored = store.scope_rows(cfg.scope).where(F.col("run_seq") == F.lit(run_seq)).select("row_idx")
-        done = {r["chunk"] for r in pending.join(stored, "row_idx", "left_semi")
-                .select("chunk").distinct().collect()}
+        # Rows without an id are never stored; they are read from the staging folder.
+        pending = pending.where("id is not null").join(stored.distinct(), "row_idx", "left_anti")
+        chunks = sorted(r["chunk"] for r in pending.select("chunk").distinct().collect())
     result = RunResult(spark, store, cfg.scope, run_seq, staging)
-    for chunk in range(n_chunks):
-        if chunk in done:
-            continue
+    for chunk in chunks:
         if max_chunks is not None and len(result.committed_now) >= max_chunks:
             break
         rows = pending.where(F.col("chunk") == F.lit(chunk))
@@ -332,14 +329,16 @@ def retry_until_settled(spark: SparkSession, tables: TableSet, store: RatingStor
     if max_rounds < 1:
         raise ValueError("max_rounds must be positive")
     cfg = scope if isinstance(scope, ScopeConfig) else ScopeConfig.load(tables.read("judge_scopes"), scope)
-    runs = [rate_scope(spark, tables, store, cfg, factory, **kwargs)]
+    staging = kwargs.pop("staging", None)
+    runs = [rate_scope(spark, tables, store, cfg, factory, staging=staging, **kwargs)]
     while len(runs) < max_rounds:
         failures = runs[-1].outcomes().where(
             (F.col("status") != outcomes.OK) & F.col("id").isNotNull()
         ).limit(1).count()
         if failures == 0:
             break
-        runs.append(retry_failed(spark, tables, store, cfg, factory, **kwargs))
+        again = f"{staging}/retry-{len(runs)}" if staging else None
+        runs.append(retry_failed(spark, tables, store, cfg, factory, staging=again, **kwargs))
     seqs = [r.run_seq for r in runs]
     rows = store.scope_rows(cfg.scope).where(F.col("run_seq").isin(seqs))
     is_ok = F.col("status") == F.lit(outcomes.OK)

@@ -83,7 +83,7 @@ def assign_ids(spark: SparkSession, root: str, dataset: str | None = None,
         "dataset", "file_name", "file_pos", "row_idx", "id")
 
 
-def slice_rows(spark: SparkSession, root: str, dataset: str | None = None, offset: int = 10,
+def slice_rows(spark: SparkSession, root: str, dataset: str | None = None, offset: int = -1,
                last_index: int = -1) -> DataFrame:
     """Positions in [offset, last_index); negative bounds are open."""
     ids = assign_ids(spark, root, dataset)
@@ -143,14 +143,26 @@ def chunk_pending(spark: SparkSession, root: str, scope: str | None = None, chun
     return positions.chunk_rows(pending, chunk_size, by).select("id", "row_idx", "chunk")
 
 
+def _with_run_ids(t: TableSet, scope: str) -> DataFrame:
+    """Every selected example of the scope's dataset, with the id that a run of the scope gives it
+    (``run_id``). A run numbers the examples of the scope's listed files only, so where a dataset
+    has no ids of its own, those numbers differ from positions in the whole dataset."""
+    row = t.read("judge_scopes").where(F.col("scope") == F.lit(scope)).select("dataset", "files").first()
+    rows = selected_examples(t, row["dataset"])
+    if not row["files"]:
+        return rows.withColumn("run_id", F.col("id"))
+    ran = selected_examples(t, row["dataset"], row["files"]).select(
+        "file_name", "file_pos", F.col("id").alias("run_id"))
+    return rows.join(ran, ["file_name", "file_pos"], "left")
+
+
 def stale_ratings(spark: SparkSession, root: str, scope: str | None = None) -> DataFrame:
-    """Current ratings of a scope whose id names no selected example of its dataset."""
+    """Current ratings of a scope whose id names no example that the scope selects."""
     from gavel.operators.store_views import latest_ratings
 
     t = _tables(spark, root)
     scope = _scope(t, scope)
-    dataset = defaults.scope_dataset(t.read("judge_scopes"), scope)
-    ids = selected_examples(t, dataset).select("id").where(F.col("id").isNotNull()).distinct()
+    ids = _with_run_ids(t, scope).select(F.col("run_id").alias("id")).where("id is not null").distinct()
     current = latest_ratings(t.read("rating_log").where(F.col("scope") == F.lit(scope)))
     return current.join(ids, "id", "left_anti").select("scope", "id", "score")
 
@@ -161,10 +173,9 @@ def ratings_with_examples(spark: SparkSession, root: str, scope: str | None = No
 
     t = _tables(spark, root)
     scope = _scope(t, scope)
-    dataset = defaults.scope_dataset(t.read("judge_scopes"), scope)
-    rows = selected_examples(t, dataset)
     current = latest_ratings(t.read("rating_log").where(F.col("scope") == F.lit(scope)))
-    return rows.join(current.select("id", "score", "response"), "id", "left").select(
+    current = current.select(F.col("id").alias("run_id"), "score", "response")
+    return _with_run_ids(t, scope).join(current, "run_id", "left").select(
         "id", "row_idx", "instruction", "input", "output", "score", "response")
 
 
@@ -261,7 +272,7 @@ SELECT dataset, file_name, file_pos, row_idx, id FROM ids
 """
 
 SLICE_ROWS_SQL = SELECTED_CTE + """
-SELECT dataset, file_name, file_pos, row_idx, id FROM ids WHERE row_idx >= 10
+SELECT dataset, file_name, file_pos, row_idx, id FROM ids
 """
 
 MERGE_REQUEST_SQL = SELECTED_CTE + """

@@ -2,12 +2,24 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gavel.sources import schemas
 
 
+def read_existing(spark: SparkSession, path: str, schema) -> DataFrame | None:
+    """A Parquet table, or None if there is none at ``path``. Any other error is raised: storage
+    that fails to answer must not be taken for a missing table."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 class TableSet:
     """Named tables under one folder: ``<root>/<name>.parquet`` (a file or a folder of files).
 

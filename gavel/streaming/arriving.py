@@ -29,7 +29,7 @@ from gavel.operators import prompts, records
 from gavel.operators.joins import join_ids
 from gavel.plans.rating import ScopeConfig, judge_chunk
 from gavel.sources.store import RatingStore
-from gavel.sources.tables import TableSet
+from gavel.sources.tables import TableSet, read_existing
 
 STREAM_OUTCOME_COLUMNS = ["id", "file_name", "file_pos", "status", "score", "response", "error"]
 
@@ -40,12 +40,10 @@ def _first_run(spark: SparkSession, store: RatingStore, scope: str, base: str) -
     """The run number of batch 0, fixed when the stream first starts and kept beside its
     checkpoint, so a restart numbers its batches as before."""
     path = f"{base}/first_run"
-    try:
-        rows = spark.read.schema(_START).parquet(path).collect()
-    except Exception:
-        rows = []
-    if rows:
-        return int(rows[0]["first_run"])
+    found = read_existing(spark, path, _START)
+    row = found.first() if found is not None else None
+    if row:
+        return int(row["first_run"])
     first = store.next_run_seq(scope)
     spark.createDataFrame([(first,)], _START).coalesce(1).write.mode("overwrite").parquet(path)
     return first
@@ -93,11 +91,12 @@ def rate_arriving_files(spark: SparkSession, root: str, store: RatingStore, cfg:
                                    F.when(F.col("valid"), F.col("prompt")).alias("prompt"))
             result = judge_chunk(staged, factory, cfg, num_partitions, keep=("file_name", "file_pos"))
             result.select(*STREAM_OUTCOME_COLUMNS, "row_idx").write.mode("overwrite").parquet(target)
-        stored = store.scope_rows(cfg.scope).where(F.col("run_seq") == F.lit(run_seq)).limit(1)
-        if stored.count() == 0:
-            committed = spark.read.parquet(target)
-            store.append(committed.select(*[c for c in committed.columns if c != "file_name"]),
-                         cfg.scope, run_seq)
+        committed = spark.read.parquet(target).drop("file_name", "file_pos").where("id is not null")
+        stored = store.scope_rows(cfg.scope).where(F.col("run_seq") == F.lit(run_seq))
+        if not stored.isEmpty():  # a commit may have been cut short: only what it lacks is added
+            committed = committed.exceptAll(stored.select(*committed.columns))
+        if not committed.isEmpty():
+            store.append(committed, cfg.scope, run_seq)
 
     writer = (rows.writeStream.foreachBatch(batch)
               .option("checkpointLocation", f"{base}/checkpoint"))
@@ -106,10 +105,8 @@ def rate_arriving_files(spark: SparkSession, root: str, store: RatingStore, cfg:
     if not once:
         return None
     query.awaitTermination()
-    try:
-        return spark.read.parquet(out_path).select(*STREAM_OUTCOME_COLUMNS)
-    except Exception:
-        return spark.createDataFrame([], outcome_schema())
+    found = read_existing(spark, out_path, outcome_schema())
+    return spark.createDataFrame([], outcome_schema()) if found is None else found
 
 
 def outcome_schema() -> T.StructType:

@@ -86,7 +86,9 @@ def stream_failure_counts(spark: SparkSession, root: str, checkpoint: str | None
     checkpoint = checkpoint or f"{base}/checkpoint"
     out_path = out_path or f"{base}/result"
     log = TableSet(spark, root).stream("rating_log", max_files_per_trigger)
-    digest = F.sha2(F.to_json(F.struct(*[F.col(c) for c in LOG_COLUMNS]),
+    # JSON drops microseconds, so the time is written as a number of them.
+    exact = {"written_at": F.unix_micros("written_at").alias("written_at")}
+    digest = F.sha2(F.to_json(F.struct(*[exact.get(c, F.col(c)) for c in LOG_COLUMNS]),
                               {"ignoreNullFields": "false"}), 256)
     once_rows = log.withColumn("_row", digest).dropDuplicates(["_row"])
     agg = once_rows.groupBy("scope", "status", utc_date("written_at").alias("day")).agg(

@@ -138,6 +138,21 @@ def test_quartiles_are_close_in_rank(spark, sf001):
             assert lo - 0.01 * n <= q * n <= hi + 0.01 * n + 1
 
 
+def count_tokens(text):
+    n = 0
+    for run in re.findall(r"\w+|[^\w\s]", text):
+        for part in re.split(f"([{prompting.UNSPACED}])", run):
+            n += -(-len(part) // 8)
+    return n
+
+
+@pytest.mark.parametrize("text, tokens", [
+    ("x" * 20_000, 2500), ("\u4e2d" * 10_000, 10_000), ("two words.", 3), ("ab\u4e2dcd", 3), ("", 0)])
+def test_estimated_tokens_of_fixed_texts(spark, text, tokens):
+    df = spark.createDataFrame([(text,)], "prompt string")
+    assert df.select(prompting.estimated_tokens("prompt")).first()[0] == tokens
+
+
 def test_oversized_prompts_counts(spark, sf001):
     rows = prompting.oversized_prompts(spark, sf001, token_budget=400).collect()
     prompts = {r: (s, p) for r, s, p in duckdb_rows(sf001, "SELECT reply_id, scope, prompt FROM judge_replies")}
@@ -153,7 +168,7 @@ def test_oversized_prompts_counts(spark, sf001):
         for s in specials:
             n_special += text.count(s)
             text = text.replace(s, " ")
-        est = len(re.findall(r"\w+|[^\w\s]", text)) + n_special
+        est = count_tokens(text) + n_special
         assert (r.template, r.est_tokens, r.reply_limit) == (template, est, limit)
         assert r.oversized == (est + limit > 400)
 

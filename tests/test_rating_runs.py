@@ -131,3 +131,36 @@ def test_run_that_dies_keeps_whole_chunks_and_resumes(spark):
     done = rate_scope(spark, t, store, "sc", f, chunk_size=4, staging=staging)
     assert f.prompts.value == 6
     assert sorted(r.row_idx for r in done.outcomes().collect()) == list(range(10))
+
+
+def test_resume_judges_what_a_cut_short_commit_left_out(spark):
+    examples = [(f"e{i}", f"q{i}", "x") for i in range(8)]
+    t, store = write_tables(spark, examples)
+    staging = os.path.join(tempfile.mkdtemp(prefix="run-"), "staging")
+    rate_scope(spark, t, store, "sc", counting_factory(spark, fail_marker=None), chunk_size=4,
+               staging=staging, max_chunks=0)
+    # One row of the second chunk reached the store before the run stopped.
+    one = spark.createDataFrame([("e5", 5, "ok", 3.0, "Score: 3", None)],
+                                "id string, row_idx long, status string, score double, response string, error string")
+    store.append(one, "sc", 1)
+    f = counting_factory(spark, fail_marker=None)
+    done = rate_scope(spark, t, store, "sc", f, chunk_size=4, staging=staging)
+    assert f.prompts.value == 7
+    assert sorted(r.row_idx for r in done.outcomes().collect()) == list(range(8))
+
+
+def test_bad_records_are_reported_under_every_rubric(spark):
+    t, store = write_tables(spark, [("a", "q", "x"), ("b", None, "x"), ("c", "q", None)])
+    for rubric in ("assistant", "rp"):
+        cfg = ScopeConfig(scope=f"by-{rubric}", dataset="demo", rubric=rubric)
+        out = rate_scope(spark, t, store, cfg, counting_factory(spark, fail_marker=None)).outcomes()
+        assert sorted((r.id, r.status) for r in out.collect()) == [
+            ("a", "ok"), ("b", "bad_record"), ("c", "bad_record")]
+
+
+def test_retry_rounds_with_a_staging_folder_judge_again(spark):
+    t, store = write_tables(spark, [("a", "q", "x"), ("b", "FAIL-ME", "x")])
+    staging = os.path.join(tempfile.mkdtemp(prefix="run-"), "staging")
+    settled = retry_until_settled(spark, t, store, "sc", counting_factory(spark), max_rounds=3,
+                                  staging=staging)
+    assert {r.id: (r.final_status, r.rounds) for r in settled.collect()} == {"a": ("ok", 1), "b": ("error", 3)}

@@ -81,14 +81,15 @@ def test_to_instruct(spark):
     ]
 
 
-def test_to_chat_merges_request(spark):
-    df = spark.createDataFrame([("Add.", "1 2", "3"), ("Hi", None, "Hello"), (None, "x", "y")],
+def test_to_chat_merges_request_and_keeps_bad_records(spark):
+    df = spark.createDataFrame([("Add.", "1 2", "3"), ("Hi", None, "Hello"), ("Ask", None, None)],
                                "instruction string, input string, output string")
     out = records.to_chat(df).collect()
-    assert sorted([[tuple(m) for m in r.messages] for r in out]) == sorted([
+    assert sorted([[tuple(m) for m in r.messages] for r in out], key=str) == sorted([
         [("human", "Add.\n\n1 2"), ("model", "3")],
         [("human", "Hi"), ("model", "Hello")],
-    ])
+        [("human", "Ask"), ("model", None)],
+    ], key=str)
 
 
 def test_group_turns_keeps_gaps_and_collapses_replays(spark):
