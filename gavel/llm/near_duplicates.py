@@ -163,6 +163,7 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
     for turn in range(PIVOT_ROUNDS + 1):
         if turn:
             known = components(links)
+            links = known.toDF("a", "b")  # stars say the same as the links and settle faster
             here = members.join(known, members["key"] == known["node"], "left").select(
                 "bucket", "key", "n", F.coalesce("component", "key").alias("class"))
             mixed = here.groupBy("bucket").agg(F.min("class").alias("x"), F.max("class").alias("y"))
