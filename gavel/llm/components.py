@@ -26,7 +26,7 @@ def components(links: DataFrame) -> DataFrame:
         least = both.groupBy("a").agg(F.min("b").alias("m")) \
             .select("a", F.least("a", "m").alias("m"))
         hung = both.where("b > a").join(least, "a").select(F.col("b").alias("a"),
-                                                            F.col("m").alias("b")).distinct()
+                                                            F.col("m").alias("b"))
         least = hung.groupBy("a").agg(F.min("b").alias("m"))
         near = hung.join(least, "a")
         edges = settled(near.where("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b"))
