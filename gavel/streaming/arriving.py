@@ -106,7 +106,9 @@ def rate_arriving_files(spark: SparkSession, root: str, store: RatingStore, cfg:
         return None
     query.awaitTermination()
     found = read_existing(spark, out_path, outcome_schema())
-    return spark.createDataFrame([], outcome_schema()) if found is None else found
+    if found is None:
+        return spark.createDataFrame([], outcome_schema())
+    return found.select(*STREAM_OUTCOME_COLUMNS)
 
 
 def outcome_schema() -> T.StructType:
