@@ -60,7 +60,9 @@ def fill(text: str, tokens: dict) -> str:
 
 
 def model_prompt(template: str, tokens: dict, instruction: Column, input_: Column) -> Column:
-    """The full model prompt for one judge-table row."""
+    """The full model prompt for one judge-table row; a template may be a function of the two."""
+    if callable(template):
+        return F.concat(template(instruction, input_), F.lit(CUE))
     if template not in TEMPLATES:
         raise ValueError(f"unknown prompt template {template!r}; known: {sorted(TEMPLATES)}")
     t = TEMPLATES[template]

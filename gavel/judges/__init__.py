@@ -15,6 +15,7 @@ lazily, so this package imports without them.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass, replace
 from typing import Callable, NamedTuple, Protocol
 
@@ -55,6 +56,19 @@ JudgeFactory = Callable[[], Judge]
 _LOADED: dict = {}
 
 
+def judge_for(model: str, judges: JudgeFactory | Mapping[str, JudgeFactory]) -> JudgeFactory:
+    """The factory for a scope's ``model``: the one of that name, or the only one given, unless
+    that says it is another model. Ratings of one model never pass for those of another."""
+    if isinstance(judges, Mapping):
+        if model not in judges:
+            raise ValueError(f"no judge for model {model!r}; known: {', '.join(sorted(judges))}")
+        return judges[model]
+    named = getattr(judges, "model", None)
+    if model and named and named != model:
+        raise ValueError(f"the scope names model {model!r}, the judge is {named!r}")
+    return judges
+
+
 def load_judge(factory: JudgeFactory) -> Judge:
     """The backend for ``factory``, built at most once per Python worker process.
 

@@ -1,12 +1,13 @@
 """Dense positions, ids, slices, a repeatable shuffle and commit chunks.
 
 Positions are global ranks within a group (a dataset or a scope). They are computed without
-a window over the whole group: the key columns alone are range-partitioned and sorted, tagged
-with their partition and place, and written once to the checkpoint folder; each partition's
-span of a group is counted, and a row's position is the count of the group's rows in earlier
-partitions plus its place within its partition. A group larger than a partition is therefore
-spread over many tasks, only the table of spans (at most one row per partition and group)
-passes through a window, and the positions are joined back to the rows on their keys.
+a window over the whole group: rows are ranked inside small buckets that follow from the order
+columns' values (a stretch of a file, a range of hashes), and a row's position is its place in its
+bucket plus the count of the group's rows in earlier buckets. Only the table of bucket counts
+passes through a window over the group.
+
+Order columns without such buckets, like conversation names, are range-partitioned instead (see
+:func:`dense_positions`).
 """
 
 from __future__ import annotations
@@ -14,12 +15,13 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gavel.sources.examples import FILE_KEY
+from gavel.sources.examples import FILE_KEY, dataset_rows, selected_rows
 
 DEFAULT_SEED = 4
+SPAN = 1 << 16  # successive positions ranked by one task at a time
 
 
 def _partitions(df: DataFrame, num_partitions: int | None) -> int:
@@ -85,9 +87,35 @@ def dense_positions(df: DataFrame, group_cols: Sequence[str], order_cols: Sequen
     return df.join(ranked, keys)
 
 
+def bucket_positions(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[str],
+                     buckets: Sequence[Column], name: str) -> DataFrame:
+    """Add ``name``: the 0-based rank of each row within its group by ``order_cols``, which must be
+    unique there.
+
+    ``buckets`` are values that never fall as ``order_cols`` rise. Rows are ranked inside their
+    bucket, and the group's rows in earlier buckets are added, so no task ever holds a group and
+    nothing has to be sampled or stored first. Every column of ``df`` is shuffled: pass keys, and
+    join wide columns afterwards (see :func:`with_records`)."""
+    marks = [f"_bucket_{i}" for i in range(len(buckets))]
+    df = df.withColumns(dict(zip(marks, buckets)))
+    on = [*group_cols, *marks]
+    earlier = Window.partitionBy(*group_cols).orderBy(*marks).rowsBetween(Window.unboundedPreceding, -1)
+    starts = df.groupBy(*on).agg(F.count(F.lit(1)).alias("_n")).select(
+        *on, F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    place = F.row_number().over(Window.partitionBy(*on).orderBy(*order_cols)) - 1
+    return df.withColumn("_place", place).join(starts, on).withColumn(
+        name, F.col("_before") + F.col("_place")).drop(*marks, "_before", "_place")
+
+
+def span_of(column: str, span: int = SPAN) -> Column:
+    """The bucket of a whole number: ``span`` successive values share one."""
+    return F.floor(F.col(column) / F.lit(int(span)))
+
+
 def assign_ids(selected: DataFrame, group: str = "dataset", name_col: str = "dataset",
-               order_cols: Sequence[str] = FILE_KEY, num_partitions: int | None = None) -> DataFrame:
-    """Add ``row_idx`` (dense, 0-based, by ``order_cols`` within ``group``) and a string ``id``.
+               span: int = SPAN) -> DataFrame:
+    """Add ``row_idx`` (dense, 0-based, by file name and place in the file within ``group``) and a
+    string ``id``.
 
     A group that has any non-null native id keeps its ids unchanged (a null stays null);
     otherwise the id is ``<dataset>.<row_idx>``. Expects the ``_has_ids`` flag from
@@ -99,13 +127,28 @@ def assign_ids(selected: DataFrame, group: str = "dataset", name_col: str = "dat
             df = df.join(F.broadcast(flags), group)
         else:
             df = df.withColumn("_has_ids", F.lit(False)).withColumn("id", F.lit(None).cast("string"))
-    df = dense_positions(df, [group], order_cols, "row_idx", num_partitions)
+    df = bucket_positions(df, [group], FILE_KEY, [F.col("file_name"), span_of("file_pos", span)], "row_idx")
     generated = F.concat(F.col(name_col), F.lit("."), F.col("row_idx").cast("string"))
     return df.withColumn(
         "id", F.when(F.col("_has_ids"), F.col("id").cast("string")).otherwise(generated)
     ).drop("_has_ids")
 
 
+def numbered_keys(examples: DataFrame, dataset: str, files: Sequence[str] = ()) -> DataFrame:
+    """The selected examples of a dataset (its train split, its listed files) as keys: ``dataset,
+    split, file_name, file_pos, id, row_idx``. No other column is read."""
+    keys = [c for c in ("dataset", "split", *FILE_KEY, "id") if c in examples.columns]
+    return assign_ids(selected_rows(examples.select(*keys), dataset, files))
+
+
+def with_records(examples: DataFrame, keys: DataFrame, dataset: str,
+                 files: Sequence[str] = ()) -> DataFrame:
+    """``keys`` (from :func:`numbered_keys`, filtered as needed) with the other columns of their
+    records; repeated loads of a record collapse after the join has dropped the rest."""
+    rows = dataset_rows(examples, dataset, files).drop("dataset", "split", "id", "loaded_at")
+    return rows.join(keys, list(FILE_KEY)).dropDuplicates(list(FILE_KEY))
+
+
 def slice_bounds(offset: int = -1, last_index: int = -1):
     """(lower, upper) bounds of the half-open slice, None meaning open; None for both when no
     slice applies. Negative values mean no bound, never counting from the end."""
@@ -131,8 +174,7 @@ def shuffle_key(seed: int = DEFAULT_SEED):
     return F.xxhash64(F.lit(int(seed)), F.col("id"), F.col("row_idx"))
 
 
-def shuffle_rows(df: DataFrame, seed: int = DEFAULT_SEED, group_cols: Sequence[str] = (),
-                 num_partitions: int | None = None) -> DataFrame:
+def shuffle_rows(df: DataFrame, seed: int = DEFAULT_SEED, group_cols: Sequence[str] = ()) -> DataFrame:
     """Add ``shuffle_pos``: a permutation of 0..n-1 within each group, ordered by
     :func:`shuffle_key` (ties broken by ``row_idx``). Which rows exist never changes."""
     keyed = df.withColumn("_shuffle_key", shuffle_key(seed))
@@ -141,14 +183,15 @@ def shuffle_rows(df: DataFrame, seed: int = DEFAULT_SEED, group_cols: Sequence[s
         group = ["_all"]
     else:
         group = list(group_cols)
-    out = dense_positions(keyed, group, ["_shuffle_key", "row_idx"], "shuffle_pos", num_partitions)
+    out = bucket_positions(keyed, group, ["_shuffle_key", "row_idx"],
+                           [F.shiftright("_shuffle_key", 48)], "shuffle_pos")
     return out.drop("_shuffle_key", *(["_all"] if not group_cols else []))
 
 
 def chunk_rows(df: DataFrame, chunk_size: int, by: str = "row_idx",
-               group_cols: Sequence[str] = (), num_partitions: int | None = None) -> DataFrame:
-    """Add ``chunk``: rank by ``by`` (unique within the group) divided by ``chunk_size``,
-    rounded down; every chunk but the last holds ``chunk_size`` rows."""
+               group_cols: Sequence[str] = ()) -> DataFrame:
+    """Add ``chunk``: rank by ``by`` (a whole number, unique within the group) divided by
+    ``chunk_size``, rounded down; every chunk but the last holds ``chunk_size`` rows."""
     if chunk_size <= 0:
         raise ValueError("chunk_size must be positive")
     if not group_cols:
@@ -156,6 +199,6 @@ def chunk_rows(df: DataFrame, chunk_size: int, by: str = "row_idx",
         group = ["_all"]
     else:
         group = list(group_cols)
-    ranked = dense_positions(df, group, [by], "_rank", num_partitions)
+    ranked = bucket_positions(df, group, [by], [span_of(by)], "_rank")
     out = ranked.withColumn("chunk", F.expr(f"_rank div {int(chunk_size)}"))
     return out.drop("_rank", *(["_all"] if not group_cols else []))

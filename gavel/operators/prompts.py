@@ -79,15 +79,16 @@ def prompt_rp(df: DataFrame) -> DataFrame:
 
 
 def check_rubric(rubric: str) -> str:
-    if rubric not in R.RUBRICS:
+    if not callable(rubric) and rubric not in R.RUBRICS:
         raise ValueError(f"unknown rubric {rubric!r}; known: {', '.join(R.RUBRICS)}")
     return rubric
 
 
 def judge_rows(df: DataFrame, rubric: str, kind: str) -> DataFrame:
     """Judge-table columns for valid records of one kind (``instruct``, ``commit``, ``chat``,
-    ``roleplay``) under a rubric; other columns are kept."""
-    check_rubric(rubric)
+    ``roleplay``) under a rubric, built in or the caller's function; other columns are kept."""
+    if callable(check_rubric(rubric)):
+        return rubric(df)
     if rubric == "assistant":
         if kind in (records.CHAT, records.ROLEPLAY):
             df = records.to_instruct(df)

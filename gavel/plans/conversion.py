@@ -14,7 +14,6 @@ from gavel.functions import messages as M
 from gavel.operators import positions, records
 from gavel.plans import defaults
 from gavel.plans.selection import selected_examples
-from gavel.sources.examples import selected_rows
 from gavel.sources.tables import TableSet
 
 def _null():
@@ -25,7 +24,7 @@ def table_examples(t: TableSet, table: str, dataset: str | None = None) -> DataF
     """assign_ids over one dataset of any file-based example table (busiest by default)."""
     raw = t.read(table)
     dataset = dataset or defaults.busiest_dataset(raw)
-    return positions.assign_ids(selected_rows(raw, dataset))
+    return positions.with_records(raw, positions.numbered_keys(raw, dataset), dataset)
 
 
 def chat_records(t: TableSet, dataset: str | None = None) -> DataFrame:

@@ -14,37 +14,46 @@ every earlier failure and skips every accepted id.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gavel.functions import templates
-from gavel.judges import GenerationSettings, JudgeFactory
+from gavel.judges import GenerationSettings, JudgeFactory, judge_for
 from gavel.operators import generation, outcomes, positions, prompts, records
-from gavel.operators.joins import join_ids
 from gavel.operators.store_views import rerun_candidates
-from gavel.sources.examples import selected_rows
+from gavel.sources.files import load_files
 from gavel.sources.schemas import OUTCOME
 from gavel.sources.store import RatingStore
 from gavel.sources.tables import TableSet, read_existing
 
 LAYOUTS = ("alpaca", "chat", "roleplay", "turns")
 OUTCOME_COLUMNS = [f.name for f in OUTCOME.fields]
+COMMIT_ROWS = 100_000  # positions that one commit covers unless a run says otherwise
+TASK_PROMPTS = 2_048
+INSTRUCT_RECORD = T.StructType([T.StructField(c, T.StringType())
+                                for c in ("id", "instruction", "input", "output")])
 
 
 @dataclass(frozen=True)
 class ScopeConfig:
-    """One rating configuration (a row of the scope table)."""
+    """One rating configuration (a row of the scope table).
+
+    In place of a built-in name, ``layout`` takes a function from example rows to records with
+    ``instruction``, ``input`` and ``output``; ``rubric`` one from records to judge rows with
+    ``instruction`` and ``input``; and ``template`` one from those two columns to the prompt's
+    text, which the cue for the model's reasoning follows."""
 
     scope: str
     dataset: str
     split: str | None = None
     files: tuple = ()
-    layout: str = "alpaca"
-    rubric: str = "assistant"
-    template: str = "alpaca"
+    layout: str | Callable[[DataFrame], DataFrame] = "alpaca"
+    rubric: str | Callable[[DataFrame], DataFrame] = "assistant"
+    template: str | Callable[[Column, Column], Column] = "alpaca"
     model: str = ""
     mode: str = "batched"
     group_size: int = 128
@@ -74,10 +83,10 @@ class ScopeConfig:
 
     def check(self) -> "ScopeConfig":
         """Refuse unknown names before any data is read or any model is called."""
-        if self.layout not in LAYOUTS:
+        if not callable(self.layout) and self.layout not in LAYOUTS:
             raise ValueError(f"unknown layout {self.layout!r}; known: {', '.join(LAYOUTS)}")
         prompts.check_rubric(self.rubric)
-        if self.template not in templates.TEMPLATES:
+        if not callable(self.template) and self.template not in templates.TEMPLATES:
             raise ValueError(f"unknown template {self.template!r}")
         if self.mode not in generation.MODES:
             raise ValueError(f"unknown mode {self.mode!r}")
@@ -94,38 +103,25 @@ class ScopeConfig:
 # ------------------------------------------------------------------ selection per layout
 
 def _table_for(cfg: ScopeConfig) -> str:
+    if callable(cfg.layout):
+        raise ValueError("a run with its own record parser needs its examples too")
     if cfg.layout == "alpaca":
         return "commit_examples" if cfg.rubric == "commitpack" else "instruct_examples"
     return {"chat": "chat_examples", "roleplay": "roleplay_examples", "turns": "turn_rows"}[cfg.layout]
 
 
-def _file_examples(raw: DataFrame, cfg: ScopeConfig, num_partitions=None) -> DataFrame:
-    return positions.assign_ids(selected_rows(raw, cfg.dataset, cfg.files), num_partitions=num_partitions)
-
-
-def layout_records(tables: TableSet, cfg: ScopeConfig, num_partitions=None) -> tuple[DataFrame, str]:
-    """The scope's examples as records with ``id`` and ``row_idx``, and their kind.
-
-    Positions count the rows of the dataset's selected split (its listed files, or all), in
-    order of file name then place in the file; turn-per-row data counts conversations in
-    order of ``conv_ref``."""
-    raw = tables.read(_table_for(cfg))
-    if cfg.layout == "turns":
-        convs = records.group_turns(raw.where(F.col("dataset") == F.lit(cfg.dataset)))
-        convs = positions.dense_positions(convs, ["dataset"], ["conv_ref"], "row_idx", num_partitions)
-        convs = convs.withColumn(
-            "id", F.concat(F.col("dataset"), F.lit("."), F.col("row_idx").cast("string"))
-        )
-        return convs, records.CHAT
-    df = _file_examples(raw, cfg, num_partitions)
+def parse_layout(rows: DataFrame, cfg: ScopeConfig) -> tuple[DataFrame, str]:
+    """Example rows as records of the scope's layout, and the records' kind."""
+    if callable(cfg.layout):
+        return cfg.layout(rows), records.INSTRUCT
     if cfg.layout == "alpaca":
         if cfg.rubric == "commitpack":
-            return records.commit_to_instruct(df), "commit"
-        return df, records.INSTRUCT
-    df = records.normalize(df)
+            return records.commit_to_instruct(rows), "commit"
+        return rows, records.INSTRUCT
+    rows = records.normalize(rows)
     if cfg.layout == "roleplay":
-        return df.withColumn("bio", F.col("model_char.description")), records.ROLEPLAY
-    return df, records.CHAT
+        return rows.withColumn("bio", F.col("model_char.description")), records.ROLEPLAY
+    return rows, records.CHAT
 
 
 def validate(df: DataFrame, kind: str, rubric: str) -> DataFrame:
@@ -145,15 +141,33 @@ def validate(df: DataFrame, kind: str, rubric: str) -> DataFrame:
 
 def pending_examples(tables: TableSet, store: RatingStore | None, cfg: ScopeConfig,
                      offset: int = -1, last_index: int = -1, only_ids: DataFrame | None = None,
-                     num_partitions=None) -> tuple[DataFrame, str]:
+                     examples: DataFrame | None = None) -> tuple[DataFrame, str]:
     """Selected, sliced examples whose id has no accepted rating under the scope (null ids are
-    kept; they become bad records), validated."""
-    recs, kind = layout_records(tables, cfg, num_partitions)
-    recs = positions.slice_rows(recs, offset, last_index)
-    if store is not None:
-        recs = join_ids(recs, store.ok_ids(cfg.scope), "left_anti")
-    if only_ids is not None:
-        recs = join_ids(recs, only_ids, "left_semi")
+    kept; they become bad records), validated.
+
+    Positions count the rows of the dataset's selected split (its listed files, or all), in
+    order of file name then place in the file; turn-per-row data counts conversations in
+    order of ``conv_ref``. All of this runs on keys; only the rows left are read with their
+    texts."""
+
+    def wanted(keys: DataFrame) -> DataFrame:
+        keys = positions.slice_rows(keys, offset, last_index)
+        if store is not None:
+            keys = keys.join(store.ok_ids(cfg.scope), "id", "left_anti")
+        if only_ids is not None:
+            keys = keys.join(only_ids.select("id").distinct(), "id", "left_semi")
+        return keys
+
+    raw = tables.read(_table_for(cfg)) if examples is None else examples
+    if cfg.layout == "turns":
+        turns, key = raw.where(F.col("dataset") == F.lit(cfg.dataset)), ["dataset", "conv_ref"]
+        keys = positions.dense_positions(turns.select(*key).distinct(), ["dataset"], ["conv_ref"])
+        keys = wanted(keys.withColumn(
+            "id", F.concat(F.col("dataset"), F.lit("."), F.col("row_idx").cast("string"))))
+        recs = records.group_turns(turns.join(keys.select(*key), key, "left_semi")).join(keys, key)
+        return validate(recs, records.CHAT, cfg.rubric), records.CHAT
+    keys = wanted(positions.numbered_keys(raw, cfg.dataset, cfg.files))
+    recs, kind = parse_layout(positions.with_records(raw, keys, cfg.dataset, cfg.files), cfg)
     return validate(recs, kind, cfg.rubric), kind
 
 
@@ -192,7 +206,6 @@ STAGED = T.StructType([
 MANIFEST = T.StructType([
     T.StructField("scope", T.StringType()),
     T.StructField("run_seq", T.LongType()),
-    T.StructField("n_chunks", T.LongType()),
 ])
 
 
@@ -212,6 +225,11 @@ class RunResult:
     staging: str
     committed_now: list = field(default_factory=list)
 
+    def prompts(self) -> DataFrame:
+        """The model prompt of every pending row of this run; null for bad records."""
+        return self.spark.read.schema(STAGED).parquet(f"{self.staging}/pending").select(
+            "id", "row_idx", "prompt")
+
     def outcomes(self) -> DataFrame:
         """This run's outcomes: stored rows of its run number, plus bad records without an id
         (which the store cannot hold), from the staged pending rows."""
@@ -246,69 +264,88 @@ def judge_chunk(rows: DataFrame, factory: JudgeFactory, cfg: ScopeConfig,
     return judged.unionByName(bad)
 
 
+def model_tasks(n_prompts: int, group_size: int, parallelism: int) -> int:
+    """Tasks for so many prompts: none gets less than a group while others wait, all cores work
+    when there are groups enough, and a lost task repeats about ``TASK_PROMPTS`` calls at most."""
+    groups = -(-n_prompts // max(group_size, 1))
+    return max(1, min(groups, max(parallelism, -(-n_prompts // TASK_PROMPTS))))
+
+
 def rate_scope(spark: SparkSession, tables: TableSet, store: RatingStore,
-               scope: str | ScopeConfig, factory: JudgeFactory, *, offset: int = -1,
-               last_index: int = -1, shuffle: bool = False, seed: int = positions.DEFAULT_SEED,
-               chunk_size: int | None = None, staging: str | None = None,
-               max_chunks: int | None = None, only_ids: DataFrame | None = None,
-               num_partitions: int | None = None) -> RunResult:
+               scope: str | ScopeConfig, factory: JudgeFactory | Mapping[str, JudgeFactory], *,
+               offset: int = -1, last_index: int = -1, shuffle: bool = False,
+               seed: int = positions.DEFAULT_SEED, chunk_size: int | None = None,
+               staging: str | None = None, max_chunks: int | None = None,
+               only_ids: DataFrame | None = None, num_partitions: int | None = None,
+               examples: DataFrame | None = None) -> RunResult:
     """Rate every pending example of a scope and append the outcomes to the store.
 
-    ``chunk_size`` splits the pending rows into commits (by position, or by shuffled position
-    when ``shuffle``); ``max_chunks`` stops after that many commits in this call, and calling
-    again with the same ``staging`` folder judges the staged rows that the store lacks, also those
-    of a chunk whose commit was cut short.
-    ``only_ids`` limits the run to those ids (used to retry failures). ``num_partitions``
-    spreads the model stage over that many tasks (default: the cluster's parallelism)."""
+    ``factory`` builds the judge; given several by model name, the scope's model decides, and a
+    judge of another model than the scope's is refused. ``examples`` replaces the layout's table,
+    for instance with files read by :func:`gavel.sources.files.load_files`.
+
+    ``chunk_size`` splits the pending rows into commits of that many (by position, or by shuffled
+    position when ``shuffle``); without it a commit covers ``COMMIT_ROWS`` positions.
+    ``max_chunks`` stops after that many commits in this call, and calling again with the same
+    ``staging`` folder judges the staged rows that the store lacks, also those of a chunk whose
+    commit was cut short. ``only_ids`` limits the run to those ids (used to retry failures).
+    ``num_partitions`` sets the model stage's tasks (default: see :func:`model_tasks`)."""
     cfg = scope if isinstance(scope, ScopeConfig) else ScopeConfig.load(tables.read("judge_scopes"), scope)
-    cfg.check()
-    num_partitions = num_partitions or spark.sparkContext.defaultParallelism
+    factory = judge_for(cfg.check().model, factory)
     staging = staging or new_staging(spark, cfg.scope)
     manifest = _read_manifest(spark, staging)
     if manifest is None:
-        tokens = prompts.template_tokens(tables.read("prompt_tokens"), cfg.template)
-        pend, kind = pending_examples(tables, store, cfg, offset, last_index, only_ids)
-        pend = with_prompts(pend, kind, cfg, tokens)
-        staged = pend.select("id", "row_idx", "valid", "reason", "prompt")
+        tokens = {} if callable(cfg.template) else prompts.template_tokens(
+            tables.read("prompt_tokens"), cfg.template)
+        pend, kind = pending_examples(tables, store, cfg, offset, last_index, only_ids, examples)
+        staged = with_prompts(pend, kind, cfg, tokens).select("id", "row_idx", "valid", "reason", "prompt")
         if shuffle:
             staged = positions.shuffle_rows(staged, seed)
         else:
             staged = staged.withColumn("shuffle_pos", F.lit(None).cast("long"))
+        by = "shuffle_pos" if shuffle else "row_idx"
         if chunk_size:
-            staged = positions.chunk_rows(staged, chunk_size, "shuffle_pos" if shuffle else "row_idx")
+            staged = positions.chunk_rows(staged, chunk_size, by)
         else:
-            staged = staged.withColumn("chunk", F.lit(0).cast("long"))
+            staged = staged.withColumn("chunk", positions.span_of(by, COMMIT_ROWS))
         run_seq = store.next_run_seq(cfg.scope)
-        if chunk_size:
-            # Contiguous chunks per task: each task writes files for a few chunks only, so the
-            # staging table has about as many files as tasks plus chunks.
-            staged = staged.repartitionByRange(num_partitions, "chunk", "row_idx")
-        staged.write.mode("overwrite").partitionBy("chunk").parquet(f"{staging}/pending")
-        top = spark.read.schema(STAGED).parquet(f"{staging}/pending").agg(
-            F.max("chunk").alias("m")).collect()[0]["m"]
-        n_chunks = 0 if top is None else int(top) + 1
-        spark.createDataFrame([(cfg.scope, run_seq, n_chunks)], MANIFEST).coalesce(1) \
+        # Rows of a chunk meet before they are written, so that each chunk has few files.
+        staged.hint("rebalance", "chunk").write.mode("overwrite").partitionBy("chunk") \
+            .parquet(f"{staging}/pending")
+        spark.createDataFrame([(cfg.scope, run_seq)], MANIFEST).coalesce(1) \
             .write.mode("overwrite").parquet(f"{staging}/manifest")
     else:
-        run_seq, n_chunks = int(manifest["run_seq"]), int(manifest["n_chunks"])
+        run_seq = int(manifest["run_seq"])
 
     pending = spark.read.schema(STAGED).parquet(f"{staging}/pending")
-    chunks = range(n_chunks)
-    if n_chunks and manifest is not None:
+    if manifest is not None:
         stored = store.scope_rows(cfg.scope).where(F.col("run_seq") == F.lit(run_seq)).select("row_idx")
         # Rows without an id are never stored; they are read from the staging folder.
         pending = pending.where("id is not null").join(stored.distinct(), "row_idx", "left_anti")
-        chunks = sorted(r["chunk"] for r in pending.select("chunk").distinct().collect())
+    sizes = pending.groupBy("chunk").agg(F.count_if("valid").alias("n")).orderBy("chunk").collect()
     result = RunResult(spark, store, cfg.scope, run_seq, staging)
-    for chunk in chunks:
-        if max_chunks is not None and len(result.committed_now) >= max_chunks:
-            break
+    for chunk, n in sizes[:max_chunks]:
         rows = pending.where(F.col("chunk") == F.lit(chunk))
-        store.append(judge_chunk(rows, factory, cfg, num_partitions), cfg.scope, run_seq)
+        tasks = num_partitions or model_tasks(n, cfg.settings().group_size,
+                                              spark.sparkContext.defaultParallelism)
+        store.append(judge_chunk(rows, factory, cfg, tasks), cfg.scope, run_seq)
         result.committed_now.append(chunk)
     return result
 
 
+def rate_files(spark: SparkSession, tables: TableSet, store: RatingStore, folders: Mapping[str, str],
+               factory: JudgeFactory, schema: T.StructType = INSTRUCT_RECORD, fmt: str = "json",
+               **options) -> dict[str, RunResult]:
+    """Rate datasets straight from their files: ``folders`` names each dataset's folder. Every
+    dataset is a scope of its own in the store; ``options`` are further :class:`ScopeConfig`
+    fields."""
+    return {
+        dataset: rate_scope(
+            spark, tables, store, ScopeConfig(scope=dataset, dataset=dataset, **options), factory,
+            examples=load_files(spark, [folder], dataset, fmt, schema, file_name_root=folder))
+        for dataset, folder in folders.items()}
+
+
 def retry_failed(spark: SparkSession, tables: TableSet, store: RatingStore, scope: str | ScopeConfig,
                  factory: JudgeFactory, **kwargs) -> RunResult:
     """Judge again the selected examples whose every stored outcome under the scope is a

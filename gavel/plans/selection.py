@@ -18,10 +18,9 @@ from pyspark.sql import functions as F
 
 from gavel.functions.text import merge_request as merge_request_col
 from gavel.operators import positions
-from gavel.operators.joins import join_ids
 from gavel.plans import defaults
 from gavel.sources.examples import scan_dataset as scan_rows
-from gavel.sources.examples import scan_for_scopes, selected_rows
+from gavel.sources.examples import scan_for_scopes
 from gavel.sources.examples import select_split as split_rows
 from gavel.sources.store import scan_ratings as ok_ids
 from gavel.sources.tables import TableSet
@@ -47,16 +46,18 @@ def _scope(t: TableSet, scope: str | None) -> str:
 def selected_examples(t: TableSet, dataset: str, files: Sequence[str] = ()) -> DataFrame:
     """assign_ids over the train split (or the whole unsplit dataset) of one dataset, with
     every value column."""
-    return positions.assign_ids(selected_rows(t.read("instruct_examples"), dataset, files))
+    raw = t.read("instruct_examples")
+    return positions.with_records(raw, positions.numbered_keys(raw, dataset, files), dataset, files)
 
 
 def scope_examples(t: TableSet, scope: str) -> DataFrame:
-    """Selected examples of a scope's dataset, limited to the scope's file list."""
+    """Keys of the selected examples of a scope's dataset, limited to the scope's file list."""
     cfg = t.read("judge_scopes").where(F.col("scope") == F.lit(scope)).select("dataset", "files")
     rows = cfg.limit(2).collect()
     if len(rows) != 1:
         raise ValueError(f"scope {scope!r} is {'unknown' if not rows else 'not unique'}")
-    return selected_examples(t, rows[0]["dataset"], tuple(rows[0]["files"] or ()))
+    return positions.numbered_keys(t.read("instruct_examples"), rows[0]["dataset"],
+                                   tuple(rows[0]["files"] or ()))
 
 
 # ------------------------------------------------------------------ jobs
@@ -79,7 +80,7 @@ def assign_ids(spark: SparkSession, root: str, dataset: str | None = None,
                files: Sequence[str] = ()) -> DataFrame:
     """Dense 0-based positions by (file_name, file_pos) and string ids."""
     t = _tables(spark, root)
-    return selected_examples(t, _dataset(t, dataset), files).select(
+    return positions.numbered_keys(t.read("instruct_examples"), _dataset(t, dataset), files).select(
         "dataset", "file_name", "file_pos", "row_idx", "id")
 
 
@@ -129,7 +130,7 @@ def skip_rated(spark: SparkSession, root: str, scope: str | None = None, offset:
     scope = _scope(t, scope)
     rows = positions.slice_rows(scope_examples(t, scope), offset, last_index)
     rated = ok_ids(t.read("rating_log"), scope)
-    return join_ids(rows, rated, "left_anti").select("id", "row_idx")
+    return rows.join(rated, "id", "left_anti").select("id", "row_idx")
 
 
 def chunk_pending(spark: SparkSession, root: str, scope: str | None = None, chunk_size: int = 16,
@@ -151,7 +152,7 @@ def _with_run_ids(t: TableSet, scope: str) -> DataFrame:
     rows = selected_examples(t, row["dataset"])
     if not row["files"]:
         return rows.withColumn("run_id", F.col("id"))
-    ran = selected_examples(t, row["dataset"], row["files"]).select(
+    ran = positions.numbered_keys(t.read("instruct_examples"), row["dataset"], row["files"]).select(
         "file_name", "file_pos", F.col("id").alias("run_id"))
     return rows.join(ran, ["file_name", "file_pos"], "left")
 

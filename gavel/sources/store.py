@@ -71,8 +71,8 @@ class RatingStore:
             "error",
             F.current_timestamp().alias("written_at"),
         )
-        write_log(rows, self.path, "append")
-
+        # Written by the tasks that made them: a shuffle here could lose paid model calls.
+        rows.select(*LOG_COLUMNS).write.mode("append").partitionBy("scope").parquet(self.path)
 
     def append_runs(self, outcomes: DataFrame) -> None:
         """Append outcomes of several scopes at once (``scope`` column), each scope under its
@@ -108,8 +108,7 @@ def write_log(rows: DataFrame, path: str, mode: str) -> None:
 
     The rows are rebalanced by scope first, so each scope folder gets a few files of a
     reasonable size instead of one per upstream task; adaptive execution splits a scope too
-    large for one task. A rebalance is a plain shuffle, with no sampling pass, so the model
-    stage upstream of an append is never run twice."""
+    large for one task."""
     out = rows.select(*LOG_COLUMNS).hint("rebalance", "scope")
     out.write.mode(mode).partitionBy("scope").parquet(path)
 

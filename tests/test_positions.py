@@ -42,7 +42,7 @@ def test_slices_of_generated_ids(spark, offset, last_index, kept):
 
 def test_positions_do_not_depend_on_partitioning(spark):
     df = selected_rows(demo(spark, 50, ids=True), "demo")
-    results = [ids_of(positions.assign_ids(df.repartition(p), num_partitions=q))
+    results = [ids_of(positions.assign_ids(df.repartition(p), span=q))
                for p, q in [(1, 1), (3, 7), (8, 2)]]
     assert results[0] == results[1] == results[2]
     assert [r[0] for r in results[0]] == list(range(50))
@@ -67,7 +67,7 @@ def test_split_selection(spark):
 def test_shuffle_is_a_repeatable_permutation(spark):
     df = positions.assign_ids(selected_rows(demo(spark, 40), "demo")).select("id", "row_idx")
     a = {r.row_idx: r.shuffle_pos for r in positions.shuffle_rows(df.repartition(5)).collect()}
-    b = {r.row_idx: r.shuffle_pos for r in positions.shuffle_rows(df.coalesce(1), num_partitions=3).collect()}
+    b = {r.row_idx: r.shuffle_pos for r in positions.shuffle_rows(df.coalesce(1)).collect()}
     c = {r.row_idx: r.shuffle_pos for r in positions.shuffle_rows(df, seed=5).collect()}
     assert a == b
     assert sorted(a.values()) == list(range(40))
@@ -86,7 +86,7 @@ def test_chunks(spark):
 
 def test_positions_without_a_checkpoint_folder(spark, monkeypatch):
     df = selected_rows(demo(spark, 30, ids=True), "demo")
-    with_folder = ids_of(positions.assign_ids(df, num_partitions=4))
+    with_folder = ids_of(positions.dense_positions(df, ["dataset"], ["file_name", "file_pos"], num_partitions=4))
     monkeypatch.setattr(type(spark.sparkContext), "getCheckpointDir", lambda self: None)
     real_get = spark.conf.get
 
@@ -96,6 +96,6 @@ def test_positions_without_a_checkpoint_folder(spark, monkeypatch):
         return real_get(key, *default)
 
     monkeypatch.setattr(spark.conf, "get", conf_get)
-    without = ids_of(positions.assign_ids(df, num_partitions=4))
+    without = ids_of(positions.dense_positions(df, ["dataset"], ["file_name", "file_pos"], num_partitions=4))
     assert with_folder == without
     assert [r[0] for r in without] == list(range(30))

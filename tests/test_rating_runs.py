@@ -164,3 +164,64 @@ def test_retry_rounds_with_a_staging_folder_judge_again(spark):
     settled = retry_until_settled(spark, t, store, "sc", counting_factory(spark), max_rounds=3,
                                   staging=staging)
     assert {r.id: (r.final_status, r.rounds) for r in settled.collect()} == {"a": ("ok", 1), "b": ("error", 3)}
+
+
+def test_own_parser_rubric_template_and_files(spark):
+    from pyspark.sql import functions as F
+    from pyspark.sql import types as T
+
+    from gavel.sources.files import load_files
+
+    t, store = write_tables(spark, [("a", "q", "x")])
+    folder = tempfile.mkdtemp(prefix="run-")
+    # Records made up for the test; the last one has no answer.
+    with open(os.path.join(folder, "train-0.jsonl"), "w") as out:
+        out.write('{"ask": "one {x}", "reply": "1"}\n{"ask": "two", "reply": "SCORE-FOUR"}\n{"ask": "three"}\n')
+    schema = T.StructType([T.StructField(c, T.StringType()) for c in ("ask", "reply")])
+    cfg = ScopeConfig(
+        scope="own", dataset="files", group_size=2,
+        layout=lambda df: df.select("id", "row_idx", F.col("ask").alias("instruction"),
+                                    F.lit(None).cast("string").alias("input"), F.col("reply").alias("output")),
+        rubric=lambda df: df.withColumns({"input": F.concat("instruction", F.lit("|"), "output"),
+                                          "instruction": F.lit("Rate it.")}),
+        template=lambda instruction, text: F.concat(instruction, F.lit("\n"), text, F.lit("\n")))
+    run = rate_scope(spark, t, store, cfg, counting_factory(spark),
+                     examples=load_files(spark, [folder], "files", schema=schema, file_name_root=folder))
+    assert sorted((r.id, r.status, r.score) for r in run.outcomes().collect()) == [
+        ("files.0", "ok", 3.0), ("files.1", "ok", 4.0), ("files.2", "bad_record", None)]
+    assert {r.row_idx: r.prompt for r in run.prompts().collect()} == {
+        0: "Rate it.\none {x}|1\nReasoning:", 1: "Rate it.\ntwo|SCORE-FOUR\nReasoning:", 2: None}
+
+
+def test_the_scopes_model_decides_the_judge(spark):
+    from gavel.judges import judge_for
+    from gavel.judges.engines import VllmFactory
+
+    t, store = write_tables(spark, [("a", "q", "x")])
+    right, wrong = counting_factory(spark), counting_factory(spark)
+    rate_scope(spark, t, store, "sc", {"m": right, "other": wrong})
+    assert (right.prompts.value, wrong.prompts.value) == (1, 0)
+    for judges in ({"other": wrong}, VllmFactory("other")):
+        with pytest.raises(ValueError):
+            judge_for("m", judges)
+
+
+def test_model_tasks_fill_their_groups():
+    from gavel.plans.rating import model_tasks
+
+    assert model_tasks(85, 128, 8) == 1
+    assert model_tasks(1024, 128, 8) == 8
+    assert model_tasks(5, 1, 8) == 5
+    assert model_tasks(1_000_000, 128, 8) == 489
+    assert model_tasks(0, 128, 8) == 1
+
+
+def test_no_shuffle_between_the_model_and_the_store(spark):
+    from gavel.judges.dryrun import DryRunFactory
+    from gavel.plans.rating import judge_chunk
+
+    rows = spark.createDataFrame([("a", 0, True, None, "p")],
+                                 "id string, row_idx long, valid boolean, reason string, prompt string")
+    plan = judge_chunk(rows, DryRunFactory(), ScopeConfig("sc", "demo"), 2) \
+        ._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan[:plan.index("MapInPandas")] and "Exchange" in plan
