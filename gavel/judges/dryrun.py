@@ -14,6 +14,8 @@ Let ``h`` be the first 8 hex digits of the MD5 of the UTF-8 prompt, as an intege
     2  " No verdict."           -> no_score
     3  echoes the prompt first  -> ok (the echo is stripped)
 
+A judge with a ``model`` name begins its own words with that name and a newline.
+
 The same ``h`` is ``cast(conv(substr(md5(prompt), 1, 8), 16, 10) as bigint)`` in Spark SQL,
 so expected outcomes can be written as SQL.
 """
@@ -41,23 +43,24 @@ def normal_reply(h: int) -> str:
 
 
 class DryRunJudge:
-    def __init__(self, faults: bool = False):
-        self.faults = faults
+    def __init__(self, faults: bool = False, model: str = ""):
+        self.faults, self.lead = faults, f"{model}\n" if model else ""
         self.calls = 0
 
     def reply(self, prompt: str) -> Generation:
         h = prompt_hash(prompt)
+        normal = self.lead + normal_reply(h)
         if self.faults:
             kind = h % 20
             if kind == 0:
                 raise DryRunError("dry-run judge failed on purpose")
             if kind == 1:
-                return Generation(normal_reply(h), False)
+                return Generation(normal, False)
             if kind == 2:
-                return Generation(" No verdict.", True)
+                return Generation(self.lead + " No verdict.", True)
             if kind == 3:
-                return Generation(prompt + normal_reply(h), True)
-        return Generation(normal_reply(h), True)
+                return Generation(prompt + normal, True)
+        return Generation(normal, True)
 
     def generate(self, prompts: list[str], settings: GenerationSettings) -> list[Generation]:
         self.calls += 1
@@ -69,10 +72,11 @@ class DryRunFactory:
     """Picklable factory for :class:`DryRunJudge`."""
 
     faults: bool = False
+    model: str = ""
 
     @property
     def cache_key(self):
-        return ("dry-run", self.faults)
+        return ("dry-run", self.faults, self.model)
 
     def __call__(self) -> DryRunJudge:
-        return DryRunJudge(self.faults)
+        return DryRunJudge(self.faults, self.model)

@@ -142,6 +142,19 @@ def ship_library(spark) -> None:
     spark.conf.set(_SHIPPED_KEY, "true")
 
 
+def try_loading(spark, factories) -> None:
+    """Load each judge once on an executor, so that one which can't be loaded fails the job
+    before any model call."""
+    ship_library(spark)
+    for factory in factories:
+        def load(batches, factory=factory):
+            for batch in batches:
+                load_judge(factory)
+                yield batch
+
+        spark.range(1, numPartitions=1).mapInPandas(load, "id long").count()
+
+
 def generate(df: DataFrame, factory: JudgeFactory, mode: str = BATCHED,
              settings: GenerationSettings | None = None, num_partitions: int | None = None,
              spread_by: str | None = None) -> DataFrame:

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -194,6 +195,7 @@ def new_staging(spark: SparkSession, label: str) -> str:
 
 # Pending rows of a run as staged: one folder per commit chunk.
 STAGED = T.StructType([
+    T.StructField("scope", T.StringType()),
     T.StructField("id", T.StringType()),
     T.StructField("row_idx", T.LongType()),
     T.StructField("valid", T.BooleanType()),
@@ -214,6 +216,14 @@ def _read_manifest(spark: SparkSession, staging: str):
     return found.first() if found is not None else None
 
 
+def _unkeyed(staged: DataFrame) -> DataFrame:
+    """The outcomes of staged rows without an id, which are all bad records."""
+    return staged.where(F.col("id").isNull()).select(
+        "scope", "id", "row_idx", F.lit(outcomes.BAD_RECORD).alias("status"),
+        F.lit(None).cast("double").alias("score"), F.lit(None).cast("string").alias("response"),
+        F.col("reason").alias("error"))
+
+
 @dataclass
 class RunResult:
     """Where a run's outcomes are and how to read them."""
@@ -236,12 +246,7 @@ class RunResult:
         stored = self.store.scope_rows(self.scope).where(F.col("run_seq") == F.lit(self.run_seq))
         stored = stored.select(*OUTCOME_COLUMNS)
         staged = self.spark.read.schema(STAGED).parquet(f"{self.staging}/pending")
-        unkeyed = staged.where(F.col("id").isNull()).select(
-            "id", "row_idx", F.lit(outcomes.BAD_RECORD).alias("status"),
-            F.lit(None).cast("double").alias("score"), F.lit(None).cast("string").alias("response"),
-            F.col("reason").alias("error"),
-        )
-        return stored.unionByName(unkeyed)
+        return stored.unionByName(_unkeyed(staged).drop("scope"))
 
 
 def judge_chunk(rows: DataFrame, factory: JudgeFactory, cfg: ScopeConfig,
@@ -298,7 +303,8 @@ def rate_scope(spark: SparkSession, tables: TableSet, store: RatingStore,
         tokens = {} if callable(cfg.template) else prompts.template_tokens(
             tables.read("prompt_tokens"), cfg.template)
         pend, kind = pending_examples(tables, store, cfg, offset, last_index, only_ids, examples)
-        staged = with_prompts(pend, kind, cfg, tokens).select("id", "row_idx", "valid", "reason", "prompt")
+        staged = with_prompts(pend, kind, cfg, tokens).select(
+            F.lit(cfg.scope).alias("scope"), "id", "row_idx", "valid", "reason", "prompt")
         if shuffle:
             staged = positions.shuffle_rows(staged, seed)
         else:
@@ -333,6 +339,28 @@ def rate_scope(spark: SparkSession, tables: TableSet, store: RatingStore,
     return result
 
 
+def rate_scopes(spark: SparkSession, tables: TableSet, store: RatingStore,
+                judges: Mapping[str, JudgeFactory], at_once: int = 8) -> DataFrame:
+    """Rate every scope of the scope table, each with the judge of the model it names; ``at_once``
+    scopes run side by side, since most are too small to fill a cluster. Every scope is checked
+    and every judge loaded before the first model call. Returns ``scope, model`` and the outcome
+    columns."""
+    scopes = [ScopeConfig.from_row(r).check() for r in tables.read("judge_scopes").toLocalIterator()]
+    needed = {cfg.model: judge_for(cfg.model, judges) for cfg in scopes}
+    generation.try_loading(spark, needed.values())
+    with ThreadPoolExecutor(at_once) as pool:
+        runs = list(pool.map(lambda cfg: rate_scope(spark, tables, store, cfg, judges), scopes))
+    ran = F.broadcast(spark.createDataFrame(
+        [(r.scope, r.run_seq, cfg.model) for r, cfg in zip(runs, scopes)],
+        "scope string, run_seq long, model string"))
+    columns = ["scope", "model", *OUTCOME_COLUMNS]
+    stored = store.read().join(ran, ["scope", "run_seq"]).select(*columns)
+    if not runs:
+        return stored
+    staged = spark.read.schema(STAGED).parquet(*[f"{r.staging}/pending" for r in runs])
+    return stored.unionByName(_unkeyed(staged).join(ran, "scope").select(*columns))
+
+
 def rate_files(spark: SparkSession, tables: TableSet, store: RatingStore, folders: Mapping[str, str],
                factory: JudgeFactory, schema: T.StructType = INSTRUCT_RECORD, fmt: str = "json",
                **options) -> dict[str, RunResult]:

@@ -86,6 +86,14 @@ def accept_ratings(spark: SparkSession, root: str) -> DataFrame:
         "reply_id", "scope", "id", "score", "response")
 
 
+def misread_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Ratings whose score is not the last number that the judge stated, such as a 10 read as 1 or
+    a score quoted from the text under review."""
+    stated = F.regexp_extract("response", r"(?s).*[sS]core: ([0-9]+(?:\.[0-9]+)?)", 1).cast("double")
+    return accept_ratings(spark, root).withColumn("stated", stated).where("stated <> score").select(
+        "reply_id", "scope", "id", "score", "stated")
+
+
 def report_failures(spark: SparkSession, root: str) -> DataFrame:
     """The replies that did not become ratings, with the reason."""
     return outcomes.failed(_classified(TableSet(spark, root))).select(
@@ -170,6 +178,13 @@ WITH c AS (""" + CLASSIFY_OUTCOMES_SQL + """)
 SELECT reply_id, scope, id, score, response FROM c WHERE status = 'ok'
 """
 
+MISREAD_SCORES_SQL = """
+WITH c AS (""" + CLASSIFY_OUTCOMES_SQL + """),
+s AS (SELECT *, CAST(regexp_extract(response, '(?s).*[sS]core: ([0-9]+(?:\\.[0-9]+)?)', 1) AS DOUBLE) AS stated
+      FROM c WHERE status = 'ok')
+SELECT reply_id, scope, id, score, stated FROM s WHERE stated <> score
+"""
+
 REPORT_FAILURES_SQL = """
 WITH c AS (""" + CLASSIFY_OUTCOMES_SQL + """)
 SELECT reply_id, scope, id, status, error, response FROM c WHERE status <> 'ok'

@@ -89,6 +89,20 @@ def rerun_candidates(spark: SparkSession, root: str) -> DataFrame:
     return store_views.rerun_candidates(_log(spark, root))
 
 
+def score_repeatability(spark: SparkSession, root: str) -> DataFrame:
+    """Per scope, over the ids that several runs scored: how many there are, the mean distance
+    between an id's highest and lowest score, and the share whose score changed at all. A run's
+    score of an id is that of its last row."""
+    scored = _log(spark, root).where("status = 'ok' and score is not null and not isnan(score)")
+    last = F.max(F.struct("row_idx", "written_at", "response", "score"))["score"]
+    per_run = scored.groupBy("scope", "id", "run_seq").agg(last.alias("score"))
+    per_id = per_run.groupBy("scope", "id").agg(
+        F.count(F.lit(1)).alias("runs"), (F.max("score") - F.min("score")).alias("spread"))
+    return per_id.where("runs > 1").groupBy("scope").agg(
+        F.count(F.lit(1)).alias("n_ids"), F.avg("spread").alias("mean_spread"),
+        F.avg((F.col("spread") > 0).cast("double")).alias("changed_share"))
+
+
 def scope_progress(spark: SparkSession, root: str) -> DataFrame:
     """Rated ids, failed-only ids, attempts and last run per configured scope."""
     t = TableSet(spark, root)
@@ -249,3 +263,16 @@ WITH ds AS (SELECT DISTINCT dataset FROM judge_scopes),
 named AS (SELECT dataset, 'ratings_' || translate(dataset, '/:', '__') AS store_name FROM ds)
 SELECT dataset, store_name, count(*) OVER (PARTITION BY store_name) AS n_sharing FROM named
 """
+
+SCORE_REPEATABILITY_SQL = """
+WITH runs AS (
+  SELECT scope, id, run_seq, score FROM rating_log
+  WHERE status = 'ok' AND score IS NOT NULL AND NOT isnan(score)
+  QUALIFY row_number() OVER (PARTITION BY scope, id, run_seq
+    ORDER BY row_idx DESC, written_at DESC, response DESC NULLS LAST, score DESC) = 1
+),
+ids AS (SELECT scope, id, max(score) - min(score) AS spread FROM runs GROUP BY scope, id HAVING count(*) > 1)
+SELECT scope, count(*) AS n_ids, avg(spread) AS mean_spread,
+       avg(CASE WHEN spread > 0 THEN 1.0 ELSE 0.0 END) AS changed_share
+FROM ids GROUP BY scope
+"""

@@ -71,8 +71,10 @@ class RatingStore:
             "error",
             F.current_timestamp().alias("written_at"),
         )
-        # Written by the tasks that made them: a shuffle here could lose paid model calls.
-        rows.select(*LOG_COLUMNS).write.mode("append").partitionBy("scope").parquet(self.path)
+        # Written by the tasks that made them: a shuffle here could lose paid model calls. Each
+        # scope's folder is a target of its own, so runs of different scopes can write at once.
+        rows.select(*LOG_COLUMNS).drop("scope").write.mode("append").parquet(
+            f"{self.path}/scope={partition_escape(scope)}")
 
     def append_runs(self, outcomes: DataFrame) -> None:
         """Append outcomes of several scopes at once (``scope`` column), each scope under its
