@@ -357,21 +357,27 @@ def rate_scopes(spark: SparkSession, tables: TableSet, store: RatingStore,
     stored = store.read().join(ran, ["scope", "run_seq"]).select(*columns)
     if not runs:
         return stored
-    staged = spark.read.schema(STAGED).parquet(*[f"{r.staging}/pending" for r in runs])
+    staged = spark.read.schema(STAGED).option("recursiveFileLookup", "true").parquet(
+        *[f"{r.staging}/pending" for r in runs])
     return stored.unionByName(_unkeyed(staged).join(ran, "scope").select(*columns))
 
 
 def rate_files(spark: SparkSession, tables: TableSet, store: RatingStore, folders: Mapping[str, str],
                factory: JudgeFactory, schema: T.StructType = INSTRUCT_RECORD, fmt: str = "json",
-               **options) -> dict[str, RunResult]:
+               at_once: int = 8, **options) -> dict[str, RunResult]:
     """Rate datasets straight from their files: ``folders`` names each dataset's folder. Every
-    dataset is a scope of its own in the store; ``options`` are further :class:`ScopeConfig`
-    fields."""
-    return {
-        dataset: rate_scope(
-            spark, tables, store, ScopeConfig(scope=dataset, dataset=dataset, **options), factory,
-            examples=load_files(spark, [folder], dataset, fmt, schema, file_name_root=folder))
-        for dataset, folder in folders.items()}
+    dataset is a scope of its own in the store, and ``at_once`` of them run side by side;
+    ``options`` are further :class:`ScopeConfig` fields."""
+
+    def rate(dataset: str) -> RunResult:
+        folder = folders[dataset]
+        examples = load_files(spark, [folder], dataset, fmt, schema, file_name_root=folder)
+        cfg = ScopeConfig(scope=dataset, dataset=dataset, **options)
+        return rate_scope(spark, tables, store, cfg, factory, examples=examples)
+
+    generation.try_loading(spark, [factory])
+    with ThreadPoolExecutor(at_once) as pool:
+        return dict(zip(folders, pool.map(rate, folders)))
 
 
 def retry_failed(spark: SparkSession, tables: TableSet, store: RatingStore, scope: str | ScopeConfig,

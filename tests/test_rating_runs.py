@@ -225,3 +225,21 @@ def test_no_shuffle_between_the_model_and_the_store(spark):
     plan = judge_chunk(rows, DryRunFactory(), ScopeConfig("sc", "demo"), 2) \
         ._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan[:plan.index("MapInPandas")] and "Exchange" in plan
+
+
+def test_all_scopes_with_their_own_judges(spark):
+    from gavel.judges.dryrun import DryRunFactory
+    from gavel.plans.rating import rate_scopes
+
+    t, store = write_tables(spark, [("a", "q", "x"), (None, "q", "x")])
+    scopes = t.read("judge_scopes").collect()
+    second = scopes[0].asDict() | {"scope": "sd", "model": "n"}
+    spark.createDataFrame([tuple(second.values())], schemas.JUDGE_SCOPES).write.mode("append").parquet(
+        os.path.join(t.root, "judge_scopes.parquet"))
+    with pytest.raises(ValueError):
+        rate_scopes(spark, t, store, {"m": DryRunFactory(model="m")})
+    assert store.read().count() == 0
+    out = rate_scopes(spark, t, store, {m: DryRunFactory(model=m) for m in "mn"}).collect()
+    assert sorted((r.scope, r.model, r.row_idx, r.status) for r in out) == [
+        ("sc", "m", 0, "ok"), ("sc", "m", 1, "bad_record"), ("sd", "n", 0, "ok"), ("sd", "n", 1, "bad_record")]
+    assert all(r.response.startswith(r.model + "\n") for r in out if r.response)
