@@ -39,14 +39,14 @@ def busiest_scopes(scopes: DataFrame, n: int = 2) -> list[str]:
 def most_shared_scopes(log: DataFrame) -> tuple[str, str]:
     """The two scopes (a < b by name) that share the most ids with an accepted rating.
 
-    The pairing joins the distinct (scope, id) set with itself on id; an id pairs only the
-    scopes that rated it, and there are at most as many scopes as configurations (a table of
-    fixed size), so the result has at most one row per scope pair."""
-    rated = log.where(F.col("status") == F.lit("ok")).select("scope", "id").distinct()
-    a = rated.select(F.col("scope").alias("a"), "id")
-    b = rated.select(F.col("scope").alias("b"), "id")
-    pairs = a.join(b, "id").where(F.col("a") < F.col("b")).groupBy("a", "b").agg(
-        F.count(F.lit(1)).alias("n"))
+    Ids rated under the same set of scopes are counted together first, and only those sets, a
+    small table, are spread into pairs."""
+    rated = log.where(F.col("status") == F.lit("ok")).groupBy("id").agg(
+        F.array_sort(F.collect_set("scope")).alias("scopes"))
+    sets = rated.where(F.size("scopes") > 1).groupBy("scopes").agg(F.count(F.lit(1)).alias("n"))
+    firsts = sets.select("n", "scopes", F.explode("scopes").alias("a"))
+    pairs = firsts.select("n", "a", F.explode(F.filter("scopes", lambda s: s > F.col("a"))).alias("b"))
+    pairs = pairs.groupBy("a", "b").agg(F.sum("n").alias("n"))
     top = pairs.orderBy(F.desc("n"), "a", "b").limit(1).collect()
     if not top:
         raise ValueError("no two scopes share a rated id")
