@@ -62,6 +62,25 @@ def test_texts_without_letters_have_no_language(spark):
     assert [(r.doc_id, r.language) for r in kept.collect()] == [(1, 1)]
 
 
+def test_documents_without_labels_stay(spark):
+    docs = spark.createDataFrame([(1, "the cat and the dog", None), (2, None, None), (3, "12 !", None)],
+                                 "doc_id long, text string, lang string")
+    kept = language_id.drop_unknown_language(spark, docs, "")
+    assert [r.doc_id for r in kept.collect()] == [1]
+
+
+def test_only_long_texts_unlike_any_language_go(spark, sf001):
+    docs = spark.read.parquet(os.path.join(sf001, "documents.parquet")).select("doc_id", "text", "lang")
+    # Made up for the test: a noise text, and a clean one of few letters.
+    odd = spark.createDataFrame([(-1, "qxzj " * 200, None), (-2, "The of.", None)], docs.schema)
+    kept = {r.doc_id for r in language_id.drop_unknown_language(spark, docs.union(odd), "").collect()}
+    assert -1 not in kept and -2 in kept
+    for r in docs.where("text is not null").collect():
+        words = r.text.split()
+        if len(set(words)) > 0.6 * len(words) and any(c.isalpha() for c in r.text):
+            assert r.doc_id in kept, r.text[:80]
+
+
 def test_next_texts_and_fingerprints(spark, odd):
     rows = spark.read.parquet(os.path.join(odd, "documents.parquet")).select("doc_id", "text").collect()
     texts = {r.doc_id: r.text or "" for r in rows}
