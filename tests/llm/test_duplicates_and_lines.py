@@ -100,3 +100,17 @@ def test_recurring_lines_go_and_copies_keep_theirs(spark):
             assert texts[doc] == (f"{first}\n{last}", 1, kind)
         else:
             assert texts[doc] == (text, 0, kind)
+
+
+def test_a_group_of_copies_shields_no_line(spark):
+    rng, footer = random.Random(14), "Read our terms before you print this page"
+    pages = [f"{prose(rng, 12)}\n{prose(rng, 9)}" for _ in range(40)]
+    copied = [prose(rng, 30) for _ in range(4)]
+    for _ in range(100):  # each with a word edited in two of its lines
+        lines = [x.split() for x in copied]
+        for line in rng.sample(lines, 2):
+            line[rng.randrange(30)] = prose(rng, 1)
+        pages.append("\n".join(map(" ".join, lines)))
+    docs = spark.createDataFrame([(i, f"{p}\n{footer}") for i, p in enumerate(pages)], "doc_id long, text string")
+    got = {r.doc_id: r.text for r in line_templates.drop_recurring_lines(docs).collect()}
+    assert got == dict(enumerate(pages))
