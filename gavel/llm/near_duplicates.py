@@ -10,12 +10,11 @@ cost one draw.
 
 Signatures are cut into bands, and documents that share a band's hash (a bucket) are compared
 exactly. Work stays linear in a bucket's size: first each document is compared with a random pivot
-of each of its buckets, which settles large groups; then buckets that still hold several classes
-are dealt at random to tables, and every two documents of different classes at a table are
-compared. A bucket of up to ``TABLE`` documents is one table, so all of its pairs are looked at; a
-larger one has tables of about ``SEATS``, and its documents, which mostly share many large buckets,
-meet new ones at each. Links of at least ``similarity``
-join documents to classes. Only documents with different word sequences are compared; copies share
+of each of its buckets, which settles large groups. In buckets that still hold several classes, every two
+documents of different classes are compared if there are up to ``TABLE`` documents. Those of larger
+buckets are put together by their rarest shingles: two documents of at least ``similarity`` share
+one among the first few of each, so no such pair is missed, and most others never meet. Links of at
+least ``similarity`` join documents to classes. Only documents with different word sequences are compared; copies share
 one entry throughout.
 
 A document of fewer than five words is one shingle; null texts and texts without words are alone
@@ -38,7 +37,7 @@ BANDS, ROWS = 24, 4
 PLACES = BANDS * ROWS
 SIMILARITY = 0.8
 PIVOT_ROUNDS = 2
-TABLE, SEATS = 32, 8
+TABLE = 32
 SLICE_WORDS = 1_000_000
 
 
@@ -144,6 +143,28 @@ def _alike(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
     return both.where(~short).where(shared >= least).select("a", "b")
 
 
+def _by_rare_shingles(members: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """Pairs ``(a, b)`` of different classes among ``members`` (``key, class``), with every pair that
+    has the similarity. Shingles are ordered from rare to common. Two similar sets share one that
+    lies so early in both that enough others can follow it."""
+    each = members.join(sets, "key").select("key", "class", F.explode("elements").alias("e"))
+    each = each.join(each.groupBy("e").agg(F.count(F.lit(1)).alias("n")), "e")
+    ordered = each.groupBy("key", "class").agg(F.sort_array(F.collect_list(F.struct("n", "e"))).alias("all"))
+    size = F.size("all")
+    first = F.slice("all", F.lit(1), (size - F.ceil(size * similarity - 1e-6) + 1).cast("int"))
+    early = settled(ordered.select("key", "class", size.alias("size"), F.posexplode(first).alias("place", "s"))
+                    .where("s.n > 1").select("key", "class", "s.e", (F.col("size") - F.col("place")).alias("left"), "size"))
+    # A shingle's largest class is only joined with its other classes, never with itself.
+    main = early.groupBy("e", "class").agg(F.count(F.lit(1)).alias("n")).groupBy("e").agg(
+        F.max_by("class", "n").alias("main"), F.count(F.lit(1)).alias("classes")).where("classes > 1")
+    early = early.join(main.select("e", "main"), "e")
+    other = early.select("e", *[F.col(c).alias(f"other_{c}") for c in ("key", "class", "left", "size")])
+    enough = F.least("left", "other_left") * (1 + similarity) >= (F.col("size") + F.col("other_size")) * similarity - 1e-6
+    once = (F.col("other_class") == F.col("main")) | (F.col("class") < F.col("other_class"))
+    return early.where("class <> main").join(other, "e").where(once & enough).select(
+        F.col("key").alias("a"), F.col("other_key").alias("b"))
+
+
 def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """``doc_id, text_hash, class_id, kept`` for every row; ``class_id`` is the class's least
     ``doc_id`` and ``kept`` marks the row that stands for it."""
@@ -176,12 +197,12 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
             pairs = here.join(pivot, "bucket").where(F.col("class") != F.col("p.class")).select(
                 F.col("key").alias("a"), F.col("p.key").alias("b"))
         else:
-            tables = F.when(F.col("n") <= TABLE, 1).otherwise(F.ceil(F.col("n") / SEATS))
-            table = F.pmod(F.xxhash64("key", "bucket"), tables)
-            here = here.select("bucket", table.alias("table"), "key", "class")
-            other = here.toDF("bucket", "table", "b", "other")
-            pairs = here.join(other, ["bucket", "table"]).where(F.col("class") < F.col("other")) \
+            here = settled(here.select("bucket", "key", "n", "class"))
+            small = here.where(F.col("n") <= TABLE).drop("n")
+            pairs = small.join(small.toDF("bucket", "b", "other"), "bucket").where(F.col("class") < F.col("other")) \
                 .select(F.col("key").alias("a"), "b")
+            large = here.where(F.col("n") > TABLE).select("key", "class").distinct()
+            pairs = pairs.union(_by_rare_shingles(large, sets, similarity))
         new = _alike(pairs.distinct(), sets, similarity)
         links = settled(new if links is None else links.union(new))
 

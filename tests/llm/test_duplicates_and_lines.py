@@ -58,6 +58,25 @@ def test_classes_are_those_of_brute_force(spark):
     assert near_duplicates.near_duplicate_classes(docs.limit(0)).count() == 0
 
 
+def test_pairs_in_crowded_buckets_are_found(spark):
+    rng = random.Random(12)
+    base, texts = prose(rng, 104).split(), []
+    for i in range(150):  # many texts, most of them a little too far from each other
+        w = list(base)
+        for k in rng.sample(range(4, 100, 5), 3):
+            w[k] = prose(rng, 1)
+        texts.append(" ".join(w))
+        if i % 10 == 0:
+            texts.append(" ".join([*w[:-1], "end"]))
+    docs = spark.createDataFrame(list(enumerate(texts)), "key long, text string")
+    sets = docs.select("key", near_duplicates.shingle_set("text").alias("elements"))
+    members = docs.selectExpr("key", "key div 3 as class")
+    pairs = near_duplicates._by_rare_shingles(members, sets, 0.8).distinct()
+    found = {(min(r), max(r)) for r in near_duplicates._alike(pairs, sets, 0.8).collect()}
+    want = {(i, j) for j in range(len(texts)) for i in range(j) if i // 3 != j // 3 and similarity(texts[i], texts[j]) >= 0.8}
+    assert want and found == want and len(want) < len(texts) ** 2 / 4
+
+
 def test_components_of_paths_and_stars(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, 100 + i) for i in range(1, 30)] + [(7, 7)]
     got = {r.node: r.component for r in components(spark.createDataFrame(links, "a long, b long")).collect()}
