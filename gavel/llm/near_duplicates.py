@@ -18,7 +18,8 @@ least ``similarity`` join documents to classes. Only documents with different wo
 one entry throughout.
 
 A document of fewer than five words is one shingle; null texts and texts without words are alone
-in their classes. Equal word sequences are always one class.
+in their classes. Equal word sequences are always one class. Of a class, just one row is kept, also
+if rows are repeated or have no id.
 """
 
 from __future__ import annotations
@@ -169,13 +170,15 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
     """``doc_id, text_hash, class_id, kept`` for every row; ``class_id`` is the class's least
     ``doc_id`` and ``kept`` marks the row that stands for it."""
     rows = settled(docs.select("doc_id", F.xxhash64("text").alias("text_hash"),
-                               sketch(F.col("text")).alias("s")).select("doc_id", "text_hash", "s.*"))
+                               F.monotonically_increasing_id().alias("row"), sketch(F.col("text")).alias("s"))
+                   .select("doc_id", "text_hash", "row", "s.*"))
     entries = rows.where("key is not null").groupBy("key").agg(
-        F.min(F.struct("doc_id", "text_hash")).alias("first"), F.first("bands").alias("bands"))
+        F.min(F.struct("doc_id", "text_hash", "row")).alias("first"), F.first("bands").alias("bands"))
     buckets = entries.select("key", F.explode("bands").alias("bucket"))
     crowded = buckets.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     members = settled(buckets.join(crowded, "bucket").select("bucket", "key", "n"))
-    wanted = entries.join(members.select("key").distinct(), "key").select("key", "first.*")
+    wanted = entries.join(members.select("key").distinct(), "key").select(
+        "key", "first.doc_id", "first.text_hash")
     texts = join_rows(docs.select("doc_id", "text"), wanted, "inner")
     sets = settled(texts.select("key", shingle_set(F.col("text")).alias("elements"))
                    .dropDuplicates(["key"]))
@@ -214,7 +217,7 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
     return rows.join(heads, "key", "left").select(
         "doc_id", "text_hash",
         F.when(F.col("key").isNull(), F.col("doc_id")).otherwise(F.col("head.doc_id")).alias("class_id"),
-        (F.col("key").isNull() | F.struct("doc_id", "text_hash").eqNullSafe(F.col("head"))).alias("kept"))
+        (F.col("key").isNull() | (F.col("row") == F.col("head.row"))).alias("kept"))
 
 
 def document_classes(spark: SparkSession, root: str) -> DataFrame:
@@ -224,6 +227,11 @@ def document_classes(spark: SparkSession, root: str) -> DataFrame:
 
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """The documents without their near duplicates: one of each class stays."""
-    classes = near_duplicate_classes(docs)
-    gone = classes.where("not kept").select("doc_id", "text_hash").distinct()
-    return join_rows(docs, gone, "left_anti")
+    found = near_duplicate_classes(docs).groupBy("doc_id", "text_hash").agg(
+        F.max("kept").alias("stays"), F.min("kept").alias("alone"))
+    found = settled(found.where("not alone").drop("alone"))
+    repeated = found.where("stays").drop("stays")
+    kept = join_rows(docs, found.drop("stays"), "left_anti")
+    if repeated.isEmpty():
+        return kept
+    return kept.union(join_rows(docs, repeated, "left_semi").dropDuplicates(["doc_id", "text"]))

@@ -77,6 +77,17 @@ def test_pairs_in_crowded_buckets_are_found(spark):
     assert want and found == want and len(want) < len(texts) ** 2 / 4
 
 
+def test_one_of_repeated_rows_is_kept(spark):
+    rng = random.Random(13)
+    a, b, c = (prose(rng, 40) for _ in range(3))
+    rows = [(1, a)] * 5 + [(None, b)] * 4 + [(2, b), (3, c), (4, None), (4, None), (None, "!"), (None, "!")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    kept = near_duplicates.keep_one_of_each_class(spark, docs, "").collect()
+    assert Counter((r.doc_id, r.text) for r in kept) == Counter(
+        [(1, a), (None, b), (3, c), (4, None), (4, None), (None, "!"), (None, "!")])
+    assert near_duplicates.near_duplicate_classes(docs).where("kept").count() == len(kept)
+
+
 def test_components_of_paths_and_stars(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, 100 + i) for i in range(1, 30)] + [(7, 7)]
     got = {r.node: r.component for r in components(spark.createDataFrame(links, "a long, b long")).collect()}
