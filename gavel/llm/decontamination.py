@@ -2,7 +2,8 @@
 
 Two fixed masks look at six words out of eight and skip the others. Of any thirteen words in a
 row, at least one placement of a mask avoids every choice of two substituted words, so a passage
-with up to two in thirteen exchanged is still hit. The masks' hashes over the benchmark are
+with up to two in thirteen exchanged is still hit. In ten to twelve words these masks have too few
+placements for that, so two shorter ones look at items of such lengths as well. The masks' hashes over the benchmark are
 matched with those over each document; around a hit the two texts are laid on each other, and
 the passage counts if some thirteen words in a row agree in eleven places. Items of five to
 twelve words must agree as a whole, with a fifth of their words free to differ from ten words
@@ -25,7 +26,9 @@ from pyspark.sql import functions as F
 from gavel.llm.base import mix, read_documents, settled, words
 
 MASKS = ("11101011", "11001111")
+SHORT_MASKS = ("111011", "11010011")
 WINDOW, SHORTEST, FREE = 13, 5, 2
+FREE_FROM = 10  # words from which some are free to differ
 BLOCK_WORDS = 500_000
 FOUND = "item_id long, start int, words int, matched int"
 
@@ -34,7 +37,7 @@ def _needed(length: int) -> tuple[int, int]:
     """How many words in a row are compared for an item of this length, and how many of them
     must agree."""
     span = min(WINDOW, length)
-    return span, span - (FREE if span >= 10 else 0)
+    return span, span - (FREE if span >= FREE_FROM else 0)
 
 
 class Items:
@@ -52,13 +55,16 @@ class Items:
         self.starts = np.cumsum(self.sizes) - self.sizes
         self.words = np.concatenate([*texts, np.zeros(1, dtype=np.int64)])
         owner = np.repeat(np.arange(len(texts)), self.sizes)
-        masks = {m: owner for m in MASKS}
+        lengths = sorted({*self.sizes.tolist()})
+        masks = {m: (FREE_FROM, max(lengths, default=0)) for m in MASKS}
+        if any(FREE_FROM <= n < WINDOW for n in lengths):
+            masks |= {m: (FREE_FROM, WINDOW - 1) for m in SHORT_MASKS}
+        masks |= {"1" * n: (n, n) for n in lengths if n < FREE_FROM}  # the whole of an item
         self.seeds = []
-        for mask in [*masks, *("1" * n for n in sorted({*self.sizes[self.sizes < 10].tolist()}))]:
+        for mask, (least, most) in masks.items():
             at, seeds = self.hashes(self.words, mask)
             inside = (at + len(mask) <= (self.starts + self.sizes)[owner[at]])
-            if mask not in masks:  # the whole of an item of just this length
-                inside &= self.sizes[owner[at]] == len(mask)
+            inside &= (self.sizes[owner[at]] >= least) & (self.sizes[owner[at]] <= most)
             order = np.argsort(seeds[inside], kind="stable")
             self.seeds.append((mask, seeds[inside][order], at[inside][order]))
         self.owner = owner

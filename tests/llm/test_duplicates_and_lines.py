@@ -1,5 +1,6 @@
 import random
 from collections import Counter
+from itertools import combinations
 
 import numpy as np
 
@@ -112,6 +113,17 @@ def test_passages_with_substitutions_are_found(spark):
     assert decontamination.leaked_items(docs, benchmark.limit(0)).count() == 0
 
 
+def test_any_two_words_of_an_item_may_differ():
+    rng = random.Random(11)
+    for n in (10, 11, 12, 13):
+        item = prose(rng, n)
+        block = decontamination.Items([(1, item)])
+        for pair in combinations(range(n), 2):
+            w = ["other" if i in pair else x for i, x in enumerate(item.split())]
+            found = block.search(f"{prose(rng, 20)} {' '.join(w)} {prose(rng, 20)}")
+            assert [(f["start"], f["matched"]) for f in found] == [(20, n - 2)], (n, pair)
+
+
 def test_recurring_lines_go_and_copies_keep_theirs(spark):
     rng, rows = random.Random(8), []
     notice = "This notice was printed for reader number"
