@@ -16,13 +16,14 @@ their own. With no documents there are no moves.
 
 from __future__ import annotations
 
+import uuid
 from collections import defaultdict
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gavel.llm.base import read_documents, settled
+from gavel.llm.base import join_rows, read_documents, settled, shared_folder
 
 OLD_SHARDS, NEW_SHARDS = 16, 24
 BLOCKS = 256  # in each old shard
@@ -105,12 +106,12 @@ def _split(rows: DataFrame, keys: list[str], by: str, share: float, name: str) -
 
 
 def reshard(docs: DataFrame, old_shards: int = OLD_SHARDS, new_shards: int = NEW_SHARDS) -> DataFrame:
-    """``doc_id, size, text_crc32, old_shard, shard, slot`` for every document. ``slot`` numbers
-    a new shard's documents from 0."""
+    """``doc_id, text_hash, size, text_crc32, old_shard, shard, slot`` for every document. ``slot``
+    numbers a new shard's documents from 0."""
     text = F.coalesce("text", F.lit(""))
     digest = F.xxhash64(text)
     rows = settled(docs.select(
-        "doc_id", (F.octet_length(text) + FIXED_BYTES).cast("long").alias("size"),
+        "doc_id", F.xxhash64("text").alias("text_hash"), (F.octet_length(text) + FIXED_BYTES).cast("long").alias("size"),
         F.crc32(text.cast("binary")).alias("text_crc32"),
         F.pmod(digest, F.lit(old_shards)).cast("int").alias("old_shard"),
         F.pmod(F.shiftright(digest, 20), F.lit(BLOCKS)).cast("int").alias("block"),
@@ -136,7 +137,7 @@ def reshard(docs: DataFrame, old_shards: int = OLD_SHARDS, new_shards: int = NEW
         plan, ", ".join(f"{k} int" for k in [*keys, "shard"]) + ", before long")
     rank = F.row_number().over(Window.partitionBy(*keys).orderBy("doc_id", "text_crc32"))
     return rows.withColumn("rank", rank).join(F.broadcast(plan), keys).select(
-        "doc_id", "size", "text_crc32", "old_shard", "shard",
+        "doc_id", "text_hash", "size", "text_crc32", "old_shard", "shard",
         (F.col("before") + F.col("rank") - 1).alias("slot"))
 
 
@@ -145,14 +146,16 @@ def rewrite(docs: DataFrame, placed: DataFrame, folder: str) -> None:
     documents all stay, and which gets no others, is left as it is."""
     moved = placed.where("old_shard <> shard")
     touched = moved.select("shard").union(moved.select(F.col("old_shard").alias("shard"))).distinct()
-    target = placed.join(touched, "shard", "left_semi").select("doc_id", "text_crc32", "shard").distinct()
-    crc = F.crc32(F.coalesce("text", F.lit("")).cast("binary"))
-    docs.withColumn("text_crc32", crc).join(target, ["doc_id", "text_crc32"]).drop("text_crc32") \
-        .repartition("shard", F.pmod(F.xxhash64("doc_id"), F.lit(8))).write.partitionBy("shard").parquet(folder)
+    target = placed.join(touched, "shard", "left_semi").select("doc_id", "text_hash", "shard").distinct()
+    join_rows(docs, target, "inner").repartition("shard", F.pmod(F.xxhash64("doc_id"), F.lit(8))) \
+        .write.partitionBy("shard").parquet(folder)
 
 
 def resharded_documents(spark: SparkSession, root: str) -> DataFrame:
-    """All documents moved from 16 shards by text hash to 24 shards of nearly equal bytes."""
-    placed = reshard(read_documents(spark, root))
+    """All documents moved from 16 shards by text hash to 24 shards of nearly equal bytes, which are
+    written to a new folder in the session's shared one."""
+    docs = read_documents(spark, root)
+    placed = settled(reshard(docs))
+    rewrite(docs, placed, f"{shared_folder(spark)}/shards-{uuid.uuid4().hex}")
     return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
                          F.lit(None).cast("int").alias("grown_shard"), "old_shard")

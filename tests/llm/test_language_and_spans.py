@@ -1,6 +1,7 @@
 import hashlib
 import os
 import re
+from collections import Counter
 
 from pyspark.sql import functions as F
 
@@ -128,6 +129,17 @@ def test_resharding_is_even_gapless_and_moves_little(spark, sf001):
     assert resharding.reshard(odd).count() == 4 and resharding.reshard(odd.limit(0)).count() == 0
 
 
+def test_rewritten_shards_hold_every_row(spark, tmp_path):
+    rows = [(i % 50 or None, f"text {i % 70}" if i % 9 else None) for i in range(400)] + [(None, "")] * 3
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    placed = resharding.reshard(docs, 3, 5)
+    resharding.rewrite(docs, placed, str(tmp_path / "out"))
+    written = spark.read.parquet(str(tmp_path / "out"))
+    assert Counter((r.doc_id, r.text) for r in written.collect()) == Counter(rows)
+    sizes = Counter(r.shard for r in placed.collect())
+    assert Counter(r.shard for r in written.collect()) == sizes
+
+
 def test_flow_is_cheapest():
     import itertools
 
