@@ -6,6 +6,9 @@ phone number); words that stand near a span then raise its score. Spark's functi
 matched strings but not their places, so a text is also split by the same pattern: the lengths of
 the pieces between matches, added up, are the places.
 
+An IBAN has the length that its country code sets, so words that follow it are not taken for a part
+of it. Codes that are not in ``IBAN_LENGTHS`` may have any length.
+
 The patterns are possessive and start only where a match can start, which finds the same spans as
 the plain form in time that is linear in the text, and without recursion for long runs of digits.
 
@@ -22,12 +25,29 @@ from gavel.llm.base import read_documents
 
 KINDS = ("email", "ip", "card", "phone", "iban")
 BASE = 4  # the first kinds, which are counted and digested
+IBAN_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV", 22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "LY PT ST", 26: "IS TR", 27: "BI DJ FR GR IT MC MR SM",
+    28: "AL AZ BY CY DO GT HN HU LB NI PL SV", 29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC",
+    32: "LC", 33: "RU",
+}
+
+
+def _iban() -> str:
+    rest = r"[0-9]{2}(?:\x20?[A-Z0-9])"
+    codes = {n: f"(?:{c.replace(' ', '|')})" for n, c in IBAN_LENGTHS.items()}
+    known = [f"{c}{rest}{{{n - 4}}}" for n, c in codes.items()]
+    other = f"(?!{'|'.join(codes.values())})[A-Z]{{2}}{rest}{{11,30}}"
+    return rf"(?<![A-Za-z0-9])(?=[A-Z]{{2}}[0-9]{{2}})(?:{'|'.join([*known, other])})(?![A-Za-z0-9])"
+
+
 PATTERNS = {
     "email": r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
     "ip": r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}",
     "card": r"[0-9](?:[\x20-]?[0-9])++",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
-    "iban": r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]){11,30}(?![A-Za-z0-9])",
+    "iban": _iban(),
 }
 #: A character that every match holds: texts without it aren't searched.
 NEEDS = {"email": r"@", "ip": r"[0-9]\.[0-9]", "card": r"[0-9][\x20-]?[0-9]", "phone": r"\+[0-9]",

@@ -46,6 +46,18 @@ def test_spans_match_the_plain_patterns(spark):
     assert [s.kind for s in rows[10].found] == [4] and rows[10].scores == [1.0]
 
 
+def test_words_after_an_iban_are_no_part_of_it(spark):
+    # Well-known sample numbers, in sentences made up for the test.
+    ibans = ["DE89 3704 0044 0532 0130 00", "GB82WEST12345698765432", "NO93 8601 1117 947"]
+    rest = [" BIC COBADEFFXXX", " SWIFT", ", OK", "", " FR14 2004 1010 0505 0001 3M02 606"]
+    texts = [f"Pay to {iban}{r}" for iban in ibans for r in rest]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for r in personal_data.find_personal_data(docs).collect():
+        found = [texts[r.doc_id][s.start:s.end] for s in r.found if s.kind == 4]
+        after = rest[r.doc_id % len(rest)].strip()
+        assert found == [ibans[r.doc_id // len(rest)], *([after] if after.startswith("FR") else [])]
+
+
 def test_languages_of_held_out_documents(spark, sf001):
     docs = spark.read.parquet(os.path.join(sf001, "documents.parquet")).select("doc_id", "lang", "text")
     found = language_id.document_languages(spark, sf001).join(docs, "doc_id").where("held_out and text is not null")
