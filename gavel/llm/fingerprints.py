@@ -19,9 +19,10 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gavel.llm.base import read_documents
+from gavel.llm.base import read_documents, settled
 
 BLOCK = 127
+SEARCHED = 50  # every so many ids, a document's near fingerprints are searched for
 EACH_EIGHTH = 0x0101010101010101
 
 
@@ -109,7 +110,9 @@ def document_fingerprints(spark: SparkSession, root: str) -> DataFrame:
     """Each document's fingerprint, beside those of a half-edited text and of the next document.
 
     The edited text has its second half replaced by the start of the next document; the two
-    likenesses show how well fingerprints tell an edited copy from an unrelated text."""
+    likenesses show how well fingerprints tell an edited copy from an unrelated text. For ids that
+    ``SEARCHED`` divides, ``near`` lists all other fingerprints within the radius, the nearest first;
+    it is null for the rest."""
     text = F.coalesce("text", F.lit(""))
     docs = read_documents(spark, root).select("doc_id", fingerprint(text).alias("print"), text.alias("text"))
     n_buckets = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -117,9 +120,17 @@ def document_fingerprints(spark: SparkSession, root: str) -> DataFrame:
     edited = F.expr("concat(left(text, n_chars - n_chars div 2), left(next_text, cast(n_chars div 2 as int)))")
     both = both.select("doc_id", "n_chars", "print", "next_print", edited.alias("edited"))
     both = both.select("*", fingerprint(F.col("edited")).alias("edited_print"))
-    return both.select(
-        "doc_id", F.col("n_chars").cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"),
+    out = settled(both.select(
+        "doc_id", "print", F.col("n_chars").cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"),
         *[F.lower(F.lpad(F.hex(a), 16, "0")).alias(b)
           for a, b in (("print", "fingerprint"), ("edited_print", "edited_fingerprint"))],
         likeness(F.col("print"), F.col("edited_print")).alias("near_edited"),
-        likeness(F.col("print"), F.col("next_print")).alias("near_next"))
+        likeness(F.col("print"), F.col("next_print")).alias("near_next")))
+    searched = F.col("doc_id") % SEARCHED == 0
+    prints = out.select(F.col("print").alias("fingerprint"))
+    one = F.struct("distance", F.lower(F.lpad(F.hex("near"), 16, "0")).alias("fingerprint"))
+    near = fingerprints_within(out.where(searched).select(F.col("print").alias("fingerprint")), prints) \
+        .groupBy(F.col("fingerprint").alias("print")).agg(F.sort_array(F.collect_list(one)).alias("near"))
+    none = F.expr("cast(array() as array<struct<distance:int,fingerprint:string>>)")
+    return out.join(near, "print", "left").withColumn(
+        "near", F.when(searched, F.coalesce("near", none))).drop("print")

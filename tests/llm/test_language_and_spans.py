@@ -111,6 +111,22 @@ def test_next_texts_and_fingerprints(spark, odd):
     assert sum(r.near_edited for r in got) > sum(r.near_next for r in got) + 0.1 * len(got)
 
 
+def test_documents_list_their_near_fingerprints(spark, tmp_path):
+    base = [f"w{i * i % 977}" for i in range(1500)]
+    texts = [(i, " ".join([*base[:9 * i], f"other{i}", *base[9 * i + 1:]])) for i in range(120)]
+    spark.createDataFrame(texts, "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    rows = fingerprints.document_fingerprints(spark, str(tmp_path)).collect()
+    prints = {r.fingerprint for r in rows}
+    assert len(rows) == len(texts)
+    for r in rows:
+        if r.doc_id % 50:
+            assert r.near is None
+        else:
+            far = [((int(r.fingerprint, 16) ^ int(p, 16)).bit_count(), p) for p in prints]
+            assert [tuple(n) for n in r.near] == sorted(x for x in far if 1 <= x[0] <= 3)
+    assert any(r.near for r in rows)
+
+
 def test_permuted_tables_find_every_near_fingerprint(spark):
     import random
 
