@@ -154,7 +154,8 @@ def counted_phrases(docs: DataFrame, least: int = LEAST_COUNT, depth: int = WORD
                         names = names + " " + words[ids[at + i]]
                     out.append((size, names, n))
             for size, names, n in out:
-                yield pd.DataFrame({"lang": lang, "size": size, "phrase": names, "a": n})
+                if len(n):
+                    yield pd.DataFrame({"lang": lang, "size": size, "phrase": names, "a": n})
 
     return texts.mapInPandas(count, "lang string, size int, phrase string, a long") \
         .groupBy("lang", "size", "phrase").agg(F.sum("a").alias("a")).where((F.col("a") >= least) | (F.col("size") == 0))
