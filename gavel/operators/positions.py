@@ -22,6 +22,7 @@ from gavel.sources.examples import FILE_KEY, dataset_rows, selected_rows
 
 DEFAULT_SEED = 4
 SPAN = 1 << 16  # successive positions ranked by one task at a time
+MARKS = 1 << 18  # numbers of 64 bits that mark wanted keys: a few MB, whatever the input
 
 
 def _partitions(df: DataFrame, num_partitions: int | None) -> int:
@@ -145,8 +146,30 @@ def with_records(examples: DataFrame, keys: DataFrame, dataset: str,
                  files: Sequence[str] = ()) -> DataFrame:
     """``keys`` (from :func:`numbered_keys`, filtered as needed) with the other columns of their
     records; repeated loads of a record collapse after the join has dropped the rest."""
+    keys = materialize(keys, "keys")
     rows = dataset_rows(examples, dataset, files).drop("dataset", "split", "id", "loaded_at")
-    return rows.join(keys, list(FILE_KEY)).dropDuplicates(list(FILE_KEY))
+    return wanted_rows(rows, keys, FILE_KEY).join(keys, list(FILE_KEY)).dropDuplicates(list(FILE_KEY))
+
+
+def wanted_rows(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFrame:
+    """``rows`` without most of those whose ``on`` columns are not in ``keys``, dropped where they are
+    read, so that a join with ``keys`` shuffles little else than its result.
+
+    The least and greatest value of each column go to the scan, which skips files and row groups outside
+    them. Then a bit for each key's hash, of ``64 * MARKS``, is looked up in a broadcast table of fixed
+    size. Rows that share a bit with a key stay, so the join is still needed. ``keys`` is read three
+    times with that join and should be stored."""
+    ends = keys.agg(*[f(c).alias(f"{n}_{c}") for c in on for n, f in (("min", F.min), ("max", F.max))]).first()
+    low, high = ([ends[f"{n}_{c}"] for c in on] for n in ("min", "max"))
+    for i, c in enumerate(on):
+        rows = rows.where(F.col(c).between(F.lit(low[i]), F.lit(high[i])))
+        if low[i] != high[i]:
+            break  # later columns only narrow the rows of one value
+    place = F.pmod(F.xxhash64(*on), F.lit(MARKS)).alias("_place")
+    bit = F.expr(f"shiftleft(1L, cast(shiftrightunsigned(xxhash64({', '.join(on)}), 58) as int))")
+    marks = keys.select(place, bit.alias("_bit")).groupBy("_place").agg(F.bit_or("_bit").alias("_bits"))
+    return rows.withColumn("_place", place).join(F.broadcast(marks), "_place").where(
+        F.col("_bits").bitwiseAND(bit) != 0).drop("_place", "_bits")
 
 
 def slice_bounds(offset: int = -1, last_index: int = -1):

@@ -5,9 +5,9 @@
 
 The pending set is written to a staging table once, at the start, so the store snapshot that
 decides what is pending is fixed even while this run appends to the store, and the model stage
-reads materialised rows instead of recomputing the selection. Each chunk is one Spark write
-job, all or nothing; running again with the same staging folder resumes at the first chunk
-that is not in the store. A fresh run (new staging folder) re-reads the store and so retries
+reads materialised rows instead of recomputing the selection. Each chunk is one commit to the store,
+all or nothing; running again with the same staging folder judges the staged rows that the store
+lacks. A fresh run (new staging folder) re-reads the store and so retries
 every earlier failure and skips every accepted id.
 """
 
@@ -165,6 +165,8 @@ def pending_examples(tables: TableSet, store: RatingStore | None, cfg: ScopeConf
         keys = positions.dense_positions(turns.select(*key).distinct(), ["dataset"], ["conv_ref"])
         keys = wanted(keys.withColumn(
             "id", F.concat(F.col("dataset"), F.lit("."), F.col("row_idx").cast("string"))))
+        keys = positions.materialize(keys, "keys")
+        turns = positions.wanted_rows(turns, keys, key)
         recs = records.group_turns(turns.join(keys.select(*key), key, "left_semi")).join(keys, key)
         return validate(recs, records.CHAT, cfg.rubric), records.CHAT
     keys = wanted(positions.numbered_keys(raw, cfg.dataset, cfg.files))
