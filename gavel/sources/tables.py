@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 from gavel.sources import schemas
 
 
-def read_existing(spark: SparkSession, path: str, schema) -> DataFrame | None:
+def read_existing(spark: SparkSession, path: str, schema, **options) -> DataFrame | None:
     """A Parquet table, or None if there is none at ``path``. Any other error is raised: storage
     that fails to answer must not be taken for a missing table."""
     try:
-        return spark.read.schema(schema).parquet(path)
+        return spark.read.options(**options).schema(schema).parquet(path)
     except AnalysisException as e:
         if e.getCondition() != "PATH_NOT_FOUND":
             raise
