@@ -54,6 +54,7 @@ class Judge(Protocol):
 JudgeFactory = Callable[[], Judge]
 
 _LOADED: dict = {}
+_GPUS: list[str] = []
 
 
 def judge_for(model: str, judges: JudgeFactory | Mapping[str, JudgeFactory]) -> JudgeFactory:
@@ -69,12 +70,28 @@ def judge_for(model: str, judges: JudgeFactory | Mapping[str, JudgeFactory]) ->
     return judges
 
 
-def load_judge(factory: JudgeFactory) -> Judge:
-    """The backend for ``factory``, built at most once per Python worker process.
+def task_gpus() -> list[str]:
+    """The addresses of the GPUs that the backend being built may use, none if the run asked for none."""
+    return list(_GPUS)
+
+
+def _assigned(gpus: int) -> list[str]:
+    from pyspark import TaskContext
+
+    task = TaskContext.get()
+    if task is not None and "gpu" in task.resources():
+        return list(task.resources()["gpu"].addresses)
+    # Spark doesn't hand out GPUs here: a stage has as many tasks as GPUs, and each takes its own.
+    return [str(task.partitionId() % gpus)] if task is not None and gpus else []
+
+
+def load_judge(factory: JudgeFactory, gpus: int = 0) -> Judge:
+    """The backend for ``factory``, built at most once per Python worker process and GPU.
 
     A factory that raises is not caught: a model that cannot load fails the task, and after
     Spark's retries the job, instead of marking every row as failed."""
-    key = getattr(factory, "cache_key", None) or repr(factory)
+    _GPUS[:] = _assigned(gpus)
+    key = (getattr(factory, "cache_key", None) or repr(factory), *_GPUS)
     judge = _LOADED.get(key)
     if judge is None:
         judge = factory()

@@ -1,27 +1,26 @@
 """Adapters from inference engines to the judge backend interface.
 
 Each adapter imports its engine only when the factory runs on an executor, so the library
-imports without the engines installed. Engines pick their GPU from the Spark task's
-resources when the cluster schedules GPUs (``spark.task.resource.gpu.amount``).
+imports without the engines installed. An engine sees only the GPUs given to its task
+(:func:`gavel.judges.task_gpus`).
 """
 
 from __future__ import annotations
 
+import os
 from dataclasses import dataclass
 
-from gavel.judges import Generation, GenerationSettings
+from gavel.judges import Generation, GenerationSettings, task_gpus
 
 
-def _task_gpu() -> str | None:
-    try:
-        from pyspark import TaskContext
-
-        ctx = TaskContext.get()
-        if ctx is not None and "gpu" in ctx.resources():
-            return ctx.resources()["gpu"].addresses[0]
-    except Exception:
-        return None
-    return None
+def show_gpus(gpus: list[str]) -> None:
+    """Let this process see only the given GPUs. An engine looks once, so a worker can't change them."""
+    wanted, now = ",".join(gpus), os.environ.get("GAVEL_GPUS")
+    if not wanted or wanted == now:
+        return
+    if now is not None:
+        raise RuntimeError(f"this worker already uses GPU {now}, not {wanted}: set spark.python.worker.reuse to false")
+    os.environ["GAVEL_GPUS"] = os.environ["CUDA_VISIBLE_DEVICES"] = wanted
 
 
 def _split_revision(model: str) -> tuple[str, str | None]:
@@ -45,6 +44,7 @@ class VllmFactory:
         return ("vllm", self.model, self.tensor_parallel_size)
 
     def __call__(self):
+        show_gpus(task_gpus())
         import vllm
 
         name, revision = _split_revision(self.model)
@@ -83,12 +83,12 @@ class TransformersFactory:
         return ("transformers", self.model)
 
     def __call__(self):
+        show_gpus(task_gpus())
         import torch
         from transformers import AutoModelForCausalLM, AutoTokenizer
 
         name, revision = _split_revision(self.model)
-        gpu = _task_gpu()
-        device = f"cuda:{gpu}" if gpu is not None else ("cuda" if torch.cuda.is_available() else "cpu")
+        device = "cuda" if torch.cuda.is_available() else "cpu"
         tokenizer = AutoTokenizer.from_pretrained(name, revision=revision)
         model = AutoModelForCausalLM.from_pretrained(name, revision=revision).to(device)
         return _TransformersJudge(tokenizer, model, device)

@@ -10,7 +10,9 @@ written once per chunk, so a model call is never repeated by a second action.
 from __future__ import annotations
 
 import pandas as pd
+from pyspark.resource import ResourceProfileBuilder, TaskResourceRequests
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gavel.judges import GenerationSettings, JudgeFactory, load_judge
@@ -61,7 +63,7 @@ def _attach(pdf: pd.DataFrame, results) -> pd.DataFrame:
     return out
 
 
-def _batched_fn(factory: JudgeFactory, settings: GenerationSettings):
+def _batched_fn(factory: JudgeFactory, settings: GenerationSettings, gpus: int = 0):
     size = max(int(settings.group_size), 1)
 
     def run(batches):
@@ -73,7 +75,7 @@ def _batched_fn(factory: JudgeFactory, settings: GenerationSettings):
             full = (len(pdf) // size) * size
             if full:
                 # Loaded on the first rows, so a task with no rows never loads a model.
-                judge = judge or load_judge(factory)
+                judge = judge or load_judge(factory, gpus)
                 head = pdf.iloc[:full]
                 prompts = head["prompt"].tolist()
                 results = []
@@ -82,19 +84,19 @@ def _batched_fn(factory: JudgeFactory, settings: GenerationSettings):
                 yield _attach(head, results)
             carry = pdf.iloc[full:]
         if carry is not None and len(carry):
-            judge = judge or load_judge(factory)
+            judge = judge or load_judge(factory, gpus)
             yield _attach(carry, _judge_group(judge, carry["prompt"].tolist(), settings))
 
     return run
 
 
-def _rowwise_fn(factory: JudgeFactory, settings: GenerationSettings):
+def _rowwise_fn(factory: JudgeFactory, settings: GenerationSettings, gpus: int = 0):
     def run(batches):
         judge = None
         for pdf in batches:
             if not len(pdf):
                 continue
-            judge = judge or load_judge(factory)
+            judge = judge or load_judge(factory, gpus)
             results = [_one(judge, p, settings, False) for p in pdf["prompt"].tolist()]
             yield _attach(pdf, results)
 
@@ -155,27 +157,61 @@ def try_loading(spark, factories) -> None:
         spark.range(1, numPartitions=1).mapInPandas(load, "id long").count()
 
 
+def whole_groups(df: DataFrame, size: int, tasks: int) -> DataFrame:
+    """The rows dealt to ``tasks`` tasks in whole groups of ``size``, so that only one group is smaller.
+
+    Rows are numbered by their place in their partition and a count of the partitions before it, which
+    reads no texts. If partitions come out differently the second time, some groups are smaller, but
+    every row stays."""
+    part = df.select(F.spark_partition_id().alias("part")).groupBy("part").count()
+    start, starts = 0, []
+    for row in part.orderBy("part").collect():  # a row for each partition
+        starts.append((row["part"], start))
+        start += row["count"]
+    starts = df.sparkSession.createDataFrame(starts, "_part int, _start long")
+    placed = df.withColumns({"_part": F.spark_partition_id(),
+                             "_place": F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1)})
+    number = F.col("_place") + F.coalesce("_start", F.lit(0))
+    return placed.join(F.broadcast(starts), "_part", "left").withColumn(
+        "_task", (F.floor(number / size) % tasks).cast("int")).repartitionById(tasks, "_task") \
+        .drop("_part", "_place", "_start", "_task")
+
+
+def gpu_profile(spark, gpus_per_task: int = 1):
+    """A resource profile that asks for GPUs, for the model stage only; None where Spark doesn't hand out
+    GPUs (``spark.executor.resource.gpu.amount``)."""
+    if int(spark.conf.get("spark.executor.resource.gpu.amount", "0")) < gpus_per_task:
+        return None
+    return ResourceProfileBuilder().require(TaskResourceRequests().cpus(1).resource("gpu", gpus_per_task)).build
+
+
 def generate(df: DataFrame, factory: JudgeFactory, mode: str = BATCHED,
              settings: GenerationSettings | None = None, num_partitions: int | None = None,
-             spread_by: str | None = None) -> DataFrame:
+             spread_by: str | None = None, gpus: int = 0) -> DataFrame:
     """Add ``raw``, ``finished`` and ``error`` to every row of ``df`` (which needs ``prompt``).
 
     One output row per input row. ``batched`` sends groups of ``settings.group_size`` prompts
     and checks ``finished``; ``rowwise`` sends one prompt at a time and leaves ``finished``
-    null. Prompts are never truncated. ``num_partitions`` spreads the rows (hashed on
-    ``spread_by`` when given) over that many model tasks; the generated columns of ``df``, if
-    present, are replaced."""
+    null. Prompts are never truncated. ``num_partitions`` spreads the rows over that many model tasks,
+    in whole groups or (``rowwise``) hashed on ``spread_by`` when given; the generated columns of ``df``,
+    if present, are replaced. With ``gpus``, each task gets a GPU of its own: from Spark where it hands
+    them out, else there are as many tasks as GPUs."""
     if mode not in MODES:
         raise ValueError(f"unknown generation mode {mode!r}; known: {', '.join(MODES)}")
     settings = settings or GenerationSettings()
     ship_library(df.sparkSession)
     base = df.drop(*[f.name for f in GENERATED_FIELDS if f.name in df.columns])
-    if num_partitions:
+    profile = gpu_profile(df.sparkSession) if gpus else None
+    if gpus and profile is None:
+        num_partitions = gpus
+    if num_partitions and mode == BATCHED:
+        base = whole_groups(base, max(settings.group_size, 1), int(num_partitions))
+    elif num_partitions:
         base = (base.repartition(int(num_partitions), spread_by) if spread_by
                 else base.repartition(int(num_partitions)))
     schema = T.StructType(list(base.schema.fields) + GENERATED_FIELDS)
-    fn = _batched_fn(factory, settings) if mode == BATCHED else _rowwise_fn(factory, settings)
-    return base.mapInPandas(fn, schema)
+    fn = (_batched_fn if mode == BATCHED else _rowwise_fn)(factory, settings, gpus)
+    return base.mapInPandas(fn, schema, profile=profile)
 
 
 def judge_batched(df: DataFrame, factory: JudgeFactory, settings: GenerationSettings | None = None,

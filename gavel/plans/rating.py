@@ -46,7 +46,8 @@ class ScopeConfig:
     In place of a built-in name, ``layout`` takes a function from example rows to records with
     ``instruction``, ``input`` and ``output``; ``rubric`` one from records to judge rows with
     ``instruction`` and ``input``; and ``template`` one from those two columns to the prompt's
-    text, which the cue for the model's reasoning follows."""
+    text, which the cue for the model's reasoning follows. ``template`` may also be a text with
+    ``{instruction}`` and ``{input}`` in it."""
 
     scope: str
     dataset: str
@@ -87,8 +88,7 @@ class ScopeConfig:
         if not callable(self.layout) and self.layout not in LAYOUTS:
             raise ValueError(f"unknown layout {self.layout!r}; known: {', '.join(LAYOUTS)}")
         prompts.check_rubric(self.rubric)
-        if not callable(self.template) and self.template not in templates.TEMPLATES:
-            raise ValueError(f"unknown template {self.template!r}")
+        templates.check_template(self.template)
         if self.mode not in generation.MODES:
             raise ValueError(f"unknown mode {self.mode!r}")
         return self
@@ -159,7 +159,7 @@ def pending_examples(tables: TableSet, store: RatingStore | None, cfg: ScopeConf
             keys = keys.join(only_ids.select("id").distinct(), "id", "left_semi")
         return keys
 
-    raw = tables.read(_table_for(cfg)) if examples is None else examples
+    raw = examples if examples is not None else tables.read(_table_for(cfg))
     if cfg.layout == "turns":
         turns, key = raw.where(F.col("dataset") == F.lit(cfg.dataset)), ["dataset", "conv_ref"]
         keys = positions.dense_positions(turns.select(*key).distinct(), ["dataset"], ["conv_ref"])
@@ -252,12 +252,12 @@ class RunResult:
 
 
 def judge_chunk(rows: DataFrame, factory: JudgeFactory, cfg: ScopeConfig,
-                num_partitions: int | None, keep: tuple = ()) -> DataFrame:
+                num_partitions: int | None, keep: tuple = (), gpus: int = 0) -> DataFrame:
     """Outcomes of staged rows: valid rows go through the model stage, invalid rows become bad
     records without reaching it. Columns named in ``keep`` are carried through."""
     keep = list(keep)
     valid = rows.where(F.col("valid")).select("id", "row_idx", "prompt", *keep)
-    gen = generation.generate(valid, factory, cfg.mode, cfg.settings(), num_partitions, "row_idx")
+    gen = generation.generate(valid, factory, cfg.mode, cfg.settings(), num_partitions, "row_idx", gpus)
     judged = outcomes.classify(gen, trim=cfg.mode == generation.ROWWISE)
     # A failed generation always carries a reason, even when the backend gave none.
     judged = judged.withColumn("error", F.when(
@@ -278,13 +278,13 @@ def model_tasks(n_prompts: int, group_size: int, parallelism: int) -> int:
     return max(1, min(groups, max(parallelism, -(-n_prompts // TASK_PROMPTS))))
 
 
-def rate_scope(spark: SparkSession, tables: TableSet, store: RatingStore,
+def rate_scope(spark: SparkSession, tables: TableSet | None, store: RatingStore,
                scope: str | ScopeConfig, factory: JudgeFactory | Mapping[str, JudgeFactory], *,
                offset: int = -1, last_index: int = -1, shuffle: bool = False,
                seed: int = positions.DEFAULT_SEED, chunk_size: int | None = None,
                staging: str | None = None, max_chunks: int | None = None,
                only_ids: DataFrame | None = None, num_partitions: int | None = None,
-               examples: DataFrame | None = None) -> RunResult:
+               examples: DataFrame | None = None, gpus: int = 0) -> RunResult:
     """Rate every pending example of a scope and append the outcomes to the store.
 
     ``factory`` builds the judge; given several by model name, the scope's model decides, and a
@@ -296,13 +296,16 @@ def rate_scope(spark: SparkSession, tables: TableSet, store: RatingStore,
     ``max_chunks`` stops after that many commits in this call, and calling again with the same
     ``staging`` folder judges the staged rows that the store lacks, also those of a chunk whose
     commit was cut short. ``only_ids`` limits the run to those ids (used to retry failures).
-    ``num_partitions`` sets the model stage's tasks (default: see :func:`model_tasks`)."""
+    ``num_partitions`` sets the model stage's tasks (default: see :func:`model_tasks`). With ``gpus``,
+    each copy of the model has a GPU to itself. ``tables`` may be None for a :class:`ScopeConfig` with
+    ``examples``; special tokens are then empty."""
     cfg = scope if isinstance(scope, ScopeConfig) else ScopeConfig.load(tables.read("judge_scopes"), scope)
     factory = judge_for(cfg.check().model, factory)
     staging = staging or new_staging(spark, cfg.scope)
     manifest = _read_manifest(spark, staging)
     if manifest is None:
-        tokens = {} if callable(cfg.template) else prompts.template_tokens(
+        own = callable(cfg.template) or templates.is_text(cfg.template)
+        tokens = {} if own or tables is None else prompts.template_tokens(
             tables.read("prompt_tokens"), cfg.template)
         pend, kind = pending_examples(tables, store, cfg, offset, last_index, only_ids, examples)
         staged = with_prompts(pend, kind, cfg, tokens).select(
@@ -336,7 +339,7 @@ def rate_scope(spark: SparkSession, tables: TableSet, store: RatingStore,
         rows = pending.where(F.col("chunk") == F.lit(chunk))
         tasks = num_partitions or model_tasks(n, cfg.settings().group_size,
                                               spark.sparkContext.defaultParallelism)
-        store.append(judge_chunk(rows, factory, cfg, tasks), cfg.scope, run_seq)
+        store.append(judge_chunk(rows, factory, cfg, tasks, gpus=gpus), cfg.scope, run_seq)
         result.committed_now.append(chunk)
     return result
 
@@ -364,6 +367,14 @@ def rate_scopes(spark: SparkSession, tables: TableSet, store: RatingStore,
     return stored.unionByName(_unkeyed(staged).join(ran, "scope").select(*columns))
 
 
+def files_as_table(spark: SparkSession, folder: str, dataset: str, fmt: str = "json",
+                   schema: T.StructType = INSTRUCT_RECORD) -> DataFrame:
+    """A dataset's files as an example table, parsed once: the table is stored with the staged rows of runs."""
+    path = new_staging(spark, "examples")
+    load_files(spark, [folder], dataset, fmt, schema, file_name_root=folder).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def rate_files(spark: SparkSession, tables: TableSet, store: RatingStore, folders: Mapping[str, str],
                factory: JudgeFactory, schema: T.StructType = INSTRUCT_RECORD, fmt: str = "json",
                at_once: int = 8, **options) -> dict[str, RunResult]:
@@ -372,8 +383,7 @@ def rate_files(spark: SparkSession, tables: TableSet, store: RatingStore, folder
     ``options`` are further :class:`ScopeConfig` fields."""
 
     def rate(dataset: str) -> RunResult:
-        folder = folders[dataset]
-        examples = load_files(spark, [folder], dataset, fmt, schema, file_name_root=folder)
+        examples = files_as_table(spark, folders[dataset], dataset, fmt, schema)
         cfg = ScopeConfig(scope=dataset, dataset=dataset, **options)
         return rate_scope(spark, tables, store, cfg, factory, examples=examples)
 
