@@ -39,7 +39,7 @@ PLACES = BANDS * ROWS
 SIMILARITY = 0.8
 PIVOT_ROUNDS = 2
 TABLE = 32
-SLICE_WORDS = 1_000_000
+SLICE_WORDS = 100_000  # sketched at a time, which takes about 30 MB
 
 
 def _slices(texts: pd.Series) -> Iterator[tuple[np.ndarray, np.ndarray]]:
