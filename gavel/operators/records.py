@@ -175,7 +175,7 @@ def turn_pairs(conversations: DataFrame) -> DataFrame:
     """Each assistant turn answering the user turn just before it, as an instruction record.
 
     id is ``<conv_id>:<turn>``; instruction is the user text, output the assistant text and
-    input the conversation's system text (its lowest system turn), else null. Two equi-joins:
+    input the conversation's system text (its lowest system turn, a null turn last), else null. Two equi-joins:
     on ``(conv_id, turn - 1)`` for the user turn and on ``conv_id`` with one aggregated system
     row per conversation."""
     # One row per (conv_id, turn, role): exact copies collapse, and conflicting copies keep
@@ -188,7 +188,7 @@ def turn_pairs(conversations: DataFrame) -> DataFrame:
         "conv_id", (F.col("turn") + 1).alias("turn"), F.col("text").alias("instruction")
     )
     systems = c.where(F.col("role") == "system").groupBy("conv_id").agg(
-        F.min_by("text", "turn").alias("input")
+        F.min_by("text", F.struct(F.col("turn").isNull(), "turn")).alias("input")
     )
     pairs = answers.join(users, ["conv_id", "turn"]).join(systems, "conv_id", "left")
     return pairs.select(

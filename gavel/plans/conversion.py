@@ -14,6 +14,7 @@ from gavel.functions import messages as M
 from gavel.operators import positions, records
 from gavel.plans import defaults
 from gavel.plans.selection import selected_examples
+from gavel.sources.examples import FILE_KEY, select_split
 from gavel.sources.tables import TableSet
 
 def _null():
@@ -27,6 +28,15 @@ def table_examples(t: TableSet, table: str, dataset: str | None = None) -> DataF
     return positions.with_records(raw, positions.numbered_keys(raw, dataset), dataset)
 
 
+def every_example(t: TableSet, table: str) -> DataFrame:
+    """assign_ids over all datasets of a file-based example table, each by itself."""
+    raw, place = t.read(table), ["dataset", *FILE_KEY]
+    keys = raw.select(*place, "split", "id")
+    selected = select_split(keys.dropDuplicates(place), keep_flags=True, flags_from=keys)
+    numbered = positions.assign_ids(selected).drop("split")
+    return raw.drop("split", "id", "loaded_at").join(numbered, place).dropDuplicates(place)
+
+
 def chat_records(t: TableSet, dataset: str | None = None) -> DataFrame:
     """Chat examples with normalised senders, validated by the chat rules."""
     df = records.normalize(table_examples(t, "chat_examples", dataset))
@@ -283,7 +293,7 @@ FROM once GROUP BY dataset, conv_ref
 
 TURN_PAIRS_SQL = """
 WITH c AS (SELECT conv_id, turn, role, max(text) AS text FROM conversations GROUP BY ALL),
-sys AS (SELECT conv_id, arg_min(text, turn) AS input FROM c WHERE role = 'system' GROUP BY conv_id)
+sys AS (SELECT conv_id, first(text ORDER BY turn IS NULL, turn) AS input FROM c WHERE role = 'system' GROUP BY conv_id)
 SELECT CAST(a.conv_id AS VARCHAR) || ':' || CAST(a.turn AS VARCHAR) AS id, a.conv_id, a.turn,
        u.text AS instruction, s.input, a.text AS output
 FROM c a
@@ -292,9 +302,7 @@ LEFT JOIN sys s ON s.conv_id = a.conv_id
 WHERE a.role = 'assistant'
 """
 
-# Roleplay records of the busiest roleplay dataset, senders normalised, with the bio and the
-# first failing check of the roleplay rules (no model reply required).
-_ROLEPLAY_CTE = _TABLE_CTE.format(table="roleplay_examples", ids=_NATIVE_IDS) + """,
+_ROLEPLAY_CHECKS = """
 norm AS (
   SELECT id, row_idx, model_char.description AS bio,
          list_transform(messages, lambda m: {'sender': """ + _SENDER.format(r="m.role") + """, 'text': m.content}) AS msgs
@@ -310,6 +318,28 @@ checked AS (
 )
 """
 
+# Roleplay records of the busiest roleplay dataset, senders normalised, with the bio and the
+# first failing check of the roleplay rules (no model reply required).
+_ROLEPLAY_CTE = _TABLE_CTE.format(table="roleplay_examples", ids=_NATIVE_IDS) + "," + _ROLEPLAY_CHECKS
+
+# The same for the chats and roleplay records of all datasets.
+_ALL_CHATS_CTE = """
+WITH loaded AS (
+  SELECT 'chat' AS kind, dataset, split, file_name, file_pos, id, messages, NULL AS model_char FROM chat_examples
+  UNION ALL SELECT 'rp', dataset, split, file_name, file_pos, id, messages, model_char FROM roleplay_examples
+),
+scan AS (SELECT DISTINCT ON (kind, dataset, file_name, file_pos) * FROM loaded),
+flags AS (
+  SELECT kind, dataset, count(*) FILTER (WHERE split = 'train') AS n_train, count(split) AS n_split, count(id) AS n_id
+  FROM scan GROUP BY kind, dataset
+),
+sel AS (
+  SELECT scan.*, n_id, row_number() OVER (PARTITION BY kind, dataset ORDER BY file_name, file_pos) - 1 AS row_idx
+  FROM scan JOIN flags USING (kind, dataset) WHERE (split = 'train' AND n_train > 0) OR n_split = 0
+),
+ids AS (SELECT * REPLACE (CASE WHEN n_id > 0 THEN id ELSE dataset || '.' || row_idx END AS id) FROM sel),
+""" + _ROLEPLAY_CHECKS.replace("SELECT id,", "SELECT kind, id,")
+
 # Transcript of all messages, and of all but the last without system messages.
 _FULL_TRANSCRIPT = "coalesce(array_to_string(list_transform(msgs, lambda m: " + _LINE + "), chr(10)), '')"
 _BIO_HISTORY = ("coalesce(array_to_string(list_transform(list_filter(msgs[1:len(msgs) - 1], "

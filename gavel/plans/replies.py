@@ -229,7 +229,7 @@ def _conversation_answers_sql() -> str:
     head = f"replace({_sql_text(t.head)}, '{{bos_token}}', {tok})"
     return """
 WITH c AS (SELECT conv_id, turn, role, max(text) AS text FROM conversations GROUP BY ALL),
-sys AS (SELECT conv_id, arg_min(text, turn) AS input FROM c WHERE role = 'system' GROUP BY conv_id),
+sys AS (SELECT conv_id, first(text ORDER BY turn IS NULL, turn) AS input FROM c WHERE role = 'system' GROUP BY conv_id),
 pairs AS (
   SELECT CAST(a.conv_id AS VARCHAR) || ':' || CAST(a.turn AS VARCHAR) AS id,
          u.text AS instruction, s.input, a.text AS output

@@ -7,7 +7,8 @@ import pytest
 from compare import duckdb_rows
 from gavel.functions import rubrics as R
 from gavel.functions import templates as TM
-from gavel.plans import conversion, prompting, selection, store_reports
+from gavel.plans import conversion, defaults, prompting, selection, store_reports
+from gavel.sources.tables import TableSet
 
 SENDERS = {"user": "human", "human": "human", "assistant": "model", "gpt": "model",
            "model": "model", "system": "system"}
@@ -70,7 +71,8 @@ def test_roleplay_prompts(spark, folder):
 
     root = os.path.join(os.environ["TEST_DATA_DIR"], folder)
     want = roleplay_expected(root)
-    got = {(r.id, "log"): r.instruction for r in prompting.prompt_rp_log(spark, root).collect()}
+    busiest = defaults.busiest_dataset(TableSet(spark, root).read("roleplay_examples"))
+    got = {(r.id, "log"): r.instruction for r in prompting.prompt_rp_log(spark, root, busiest).collect()}
     got.update({(r.id, "bio"): r.instruction for r in prompting.prompt_rp_bio(spark, root).collect()})
     assert got == want
     table = {(r.id, "bio" if r.instruction.startswith(R.RP_BIO_RUBRIC) else "log"): r.instruction

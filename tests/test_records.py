@@ -113,3 +113,10 @@ def test_turn_pairs(spark):
         ("1:5", 1, 5, "u2", "sys", "a2"),
         ("2:1", 2, 1, "v", None, "w"),
     ]
+
+
+def test_turn_pairs_take_the_lowest_system_turn_and_a_null_turn_last(spark):
+    rows = [(1, None, "system", "only one"), (2, None, "system", "late"), (2, 4, "system", "early"), (2, 9, "system", "x")]
+    rows += [(c, t, role, role) for c in (1, 2) for t, role in enumerate(("user", "assistant"))]
+    df = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    assert {r.conv_id: r.input for r in records.turn_pairs(df).collect()} == {1: "only one", 2: "early"}
