@@ -1,19 +1,17 @@
 """Exact token counts of texts of any length, in memory that a text's length doesn't raise.
 
 A long text is encoded in chunks that overlap. In the overlap both encodings are searched for
-a boundary that is stable: white space between two other characters, where every supported
-tokenizer starts a new word whatever stands before it, and where neither encoding has a token
-that reaches across. Up to that boundary the left chunk's tokens count, from there on the
-right one's, and the sum is the count of the whole text. Where an overlap holds no such
-boundary (one very long word, say), it is widened until it does or the text ends.
+a boundary that is stable: a place where the tokenizer starts a new word whatever stands before
+it, and where neither encoding has a token that reaches across. Up to that boundary the left
+chunk's tokens count, from there on the right one's, and the sum is the count of the whole text.
+A chunk ends just past such a place, so a very long word is in one chunk and encoded once. Where
+tokens reach across every boundary of an overlap, it is widened, twice as far each time.
 
 Null and empty texts have no tokens. Rows that repeat are counted each.
 """
 
 from __future__ import annotations
 
-import re
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,7 +21,6 @@ from gavel.llm.base import read_documents
 from gavel.llm.tokens import codec, tokenizer_file
 
 CHUNK, OVERLAP = 32_768, 256
-BREAK = re.compile(r"(?<=\S)\s(?=\S)")
 
 
 def _splice(left, right, left_text: str, right_text: str, shared: int, coder) -> tuple | None:
@@ -32,7 +29,7 @@ def _splice(left, right, left_text: str, right_text: str, shared: int, coder) ->
     lead = len(left_text) - shared
     base = coder.width(left_text[:lead])
     # The last characters are left out: what follows the left chunk could change them.
-    for m in BREAK.finditer(right_text, 1, max(1, shared - OVERLAP // 4)):
+    for m in coder.breaks.finditer(right_text, 1, max(1, shared - OVERLAP // 4)):
         at = coder.width(right_text[: m.start()])
         counts = []
         for (starts, ends), here in ((left, base + at), (right, at)):
@@ -45,18 +42,25 @@ def _splice(left, right, left_text: str, right_text: str, shared: int, coder) ->
     return None
 
 
+def _chunk_end(text: str, least: int, coder, overlap: int) -> int:
+    """Where a chunk of at least ``least`` code points ends: past a possible boundary, so that
+    no word is encoded twice for want of one."""
+    found = coder.breaks.search(text, least)
+    return min(len(text), found.start() + overlap) if found else len(text)
+
+
 def count_tokens_of(text: str | None, coder, chunk: int = CHUNK, overlap: int = OVERLAP) -> int:
     if not text:
         return 0
     if coder.spans is None or len(text) <= chunk + overlap:
         return len(coder.ids(text))
-    total, start, end = 0, 0, chunk
+    total, start, end = 0, 0, _chunk_end(text, chunk, coder, overlap)
     left, skipped = coder.spans(text[:end]), 0
     while end < len(text):
-        shared = overlap
+        shared = 2 * overlap
         while True:
             begin = max(start, end - shared)
-            stop = min(len(text), end - overlap + chunk)
+            stop = _chunk_end(text, end + max(chunk, shared), coder, overlap)
             right = coder.spans(text[begin:stop])
             found = _splice(left, right, text[start:end], text[begin:stop], end - begin, coder)
             if found and found[0] >= skipped:

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from functools import lru_cache
 
 import numpy as np
@@ -18,6 +19,12 @@ import numpy as np
 #: The split pattern of byte-level BPE with its default regular expression.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+#: White space between two other characters starts a word for every tokenizer with offsets.
+SPACE = re.compile(r"(?<=\S)\s(?=\S)")
+#: By ``SPLIT``, so does white space or punctuation after a letter or digit. This is what texts
+#: without spaces between words offer. Rare letters, whose class depends on the Unicode version, are left out.
+WORD_END = re.compile(r"(?<=[^\W_\U00010000-\U0010FFFF])(?=[\s!-/:-@\[-`{-~、。，！？；：「」（）])")
+
 
 def tokenizer_file(name: str) -> str:
     """A file of the folder that ``TOKENIZER_DIR`` names."""
@@ -27,6 +34,8 @@ def tokenizer_file(name: str) -> str:
 class RankCodec:
     """Byte-level BPE by merge ranks. Offsets are in UTF-8 bytes."""
 
+    breaks = WORD_END
+
     def __init__(self, ranks: dict[bytes, int], special: dict[str, int]):
         import tiktoken
 
@@ -50,6 +59,8 @@ class RankCodec:
 class FileCodec:
     """Any file that tokenizers reads. Offsets are in code points."""
 
+    breaks = SPACE
+
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 

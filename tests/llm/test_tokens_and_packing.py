@@ -29,12 +29,29 @@ def test_spliced_counts_are_exact(name):
     coder, rng = codec(tokenizer_file(name)), random.Random(2)
     for _ in range(150):
         letters = rng.choice([["a", "b", "é", " ", "\n", "  ", "1", "'s", "<|endoftext|>"], ["x"],
-                              ["ab", "cd ", "e", "\n "], ["x", "y", " " * 9, "z z"]])
+                              ["ab", "cd ", "e", "\n "], ["x", "y", " " * 9, "z z"],
+                              ["中", "文字", "。", "，", "²", "3", "'", "_", "ー", "<|endoftext|>"]])
         text = "".join(rng.choices(letters, k=rng.randrange(1200)))
         got = token_counts.count_tokens_of(text, coder, rng.choice([40, 100, 300]), rng.choice([4, 16, 32]))
         assert got == len(coder.ids(text))
 
 
+@pytest.mark.parametrize("text", ["天地玄黄宇宙洪荒日月盈昃。" * 80_000, "天地玄黄宇宙洪荒" * 125_000, "ab1" * 300_000])
+def test_long_texts_without_spaces_take_linear_time(text):
+    coder = codec(tokenizer_file(BYTES))
+    encoded = []
+
+    class Counting:
+        breaks, width = coder.breaks, staticmethod(coder.width)
+
+        def spans(self, part):
+            encoded.append(len(part))
+            return coder.spans(part)
+
+    assert token_counts.count_tokens_of(text, Counting()) == len(coder.ids(text))
+    assert sum(encoded) < 1.1 * len(text)
+
+
 def test_every_document_is_packed_once(spark):
     docs = spark.createDataFrame(ODD, SCHEMA)
     rows = packing.pack_documents(docs, tokenizer_file(BYTES), tokens=64, with_ids=True).collect()
