@@ -18,17 +18,20 @@ from __future__ import annotations
 
 import uuid
 from collections import defaultdict
+from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gavel.llm.base import join_rows, read_documents, settled, shared_folder
+from gavel.llm.base import read_documents, settled, shared_folder, unused
 
 OLD_SHARDS, NEW_SHARDS = 16, 24
 BLOCKS = 256  # in each old shard
 PART, HOT = 0.01, 0.5  # of a new shard: larger blocks are split by text, larger texts by id
 FIXED_BYTES = 8
+FILE_BYTES = 512 << 20  # of text in a file of a new shard, about
+KEYS = ["old_shard", "block", "part_by_text", "part_by_id"]
 
 
 def least_cost_flow(supply: list[int], capacity: list[int], cost: np.ndarray) -> np.ndarray:
@@ -93,32 +96,44 @@ def assign_blocks(blocks: list[tuple[tuple, int]], flow: np.ndarray) -> dict[tup
     return out
 
 
-def _split(rows: DataFrame, keys: list[str], by: str, share: float, name: str) -> DataFrame:
-    """Add ``name``: the part, by the hash ``by``, of every block with more than ``share`` of the
-    bytes or of the rows; 0 for the others."""
+class Moves(NamedTuple):
+    """Where blocks go. The tables are small: their length depends on parameters, not on the data."""
+
+    splits: list[tuple[str, DataFrame]]  # the hash that splits large blocks, and their numbers of parts
+    plan: DataFrame  # each block's new shard, and how many documents of other blocks come before it
+    touched: list[int]  # new shards that gain or lose documents
+    total: int  # bytes
+
+
+def _hashes(old_shards: int) -> list[Column]:
+    """What a document's block follows from."""
+    digest = F.xxhash64(F.coalesce("text", F.lit("")))
+    return [F.pmod(digest, F.lit(old_shards)).cast("int").alias("old_shard"),
+            F.pmod(F.shiftright(digest, 20), F.lit(BLOCKS)).cast("int").alias("block"),
+            F.shiftrightunsigned(digest, 32).alias("by_text"), F.xxhash64("doc_id").alias("by_id")]
+
+
+def _in_parts(rows: DataFrame, keys: list[str], by: str, parts: DataFrame) -> DataFrame:
+    """Add the part, by the hash ``by``, of every block that is split; 0 for the others."""
+    return rows.join(F.broadcast(parts), keys, "left").withColumn(
+        f"part_{by}", F.coalesce(F.pmod(by, "parts"), F.lit(0)).cast("int")).drop("parts")
+
+
+def _large_blocks(rows: DataFrame, keys: list[str], share: float) -> DataFrame:
+    """The blocks with more than ``share`` of the bytes or of the rows, and how many parts they need."""
     sizes = rows.groupBy(*keys).agg(F.sum("size").alias("size"), F.count(F.lit(1)).alias("n")).collect()
     sums = {k: sum(r[k] for r in sizes) for k in ("size", "n")}
     parts = [(*r[:-2], 1 + int(max(r[k] / (share * sums[k]) for k in sums))) for r in sizes]
-    parts = rows.sparkSession.createDataFrame(
+    return rows.sparkSession.createDataFrame(
         [p for p in parts if p[-1] > 1], ", ".join(f"{k} int" for k in [*keys, "parts"]))
-    return rows.join(F.broadcast(parts), keys, "left").withColumn(
-        name, F.coalesce(F.pmod(by, "parts"), F.lit(0)).cast("int")).drop("parts")
 
 
-def reshard(docs: DataFrame, old_shards: int = OLD_SHARDS, new_shards: int = NEW_SHARDS) -> DataFrame:
-    """``doc_id, text_hash, size, text_crc32, old_shard, shard, slot`` for every document. ``slot``
-    numbers a new shard's documents from 0."""
-    text = F.coalesce("text", F.lit(""))
-    digest = F.xxhash64(text)
-    rows = settled(docs.select(
-        "doc_id", F.xxhash64("text").alias("text_hash"), (F.octet_length(text) + FIXED_BYTES).cast("long").alias("size"),
-        F.crc32(text.cast("binary")).alias("text_crc32"),
-        F.pmod(digest, F.lit(old_shards)).cast("int").alias("old_shard"),
-        F.pmod(F.shiftright(digest, 20), F.lit(BLOCKS)).cast("int").alias("block"),
-        F.shiftrightunsigned(digest, 32).alias("by_text"), F.xxhash64("doc_id").alias("by_id")))
-    keys = ["old_shard", "block"]
+def plan_moves(rows: DataFrame, old_shards: int, new_shards: int) -> Moves:
+    """The new shard of every block of ``rows``, which have hashes and a ``size``."""
+    keys, splits = KEYS[:2], []
     for by, share in (("by_text", PART), ("by_id", HOT)):
-        rows = _split(rows, keys, by, share / new_shards, f"part_{by}")
+        splits.append((by, _large_blocks(rows, keys, share / new_shards)))
+        rows = _in_parts(rows, keys, *splits[-1])
         keys = [*keys, f"part_{by}"]
     sizes = [(tuple(r[:4]), r["size"], r["n"]) for r in rows.groupBy(*keys).agg(
         F.sum("size").alias("size"), F.count(F.lit(1)).alias("n")).collect()]
@@ -133,29 +148,51 @@ def reshard(docs: DataFrame, old_shards: int = OLD_SHARDS, new_shards: int = NEW
     for block, _, n in sorted(sizes):
         plan.append((*block, placed[block], before[placed[block]]))
         before[placed[block]] += n
-    plan = docs.sparkSession.createDataFrame(
+    moved = [(block[0], shard) for block, shard in placed.items() if block[0] != shard]
+    plan = rows.sparkSession.createDataFrame(
         plan, ", ".join(f"{k} int" for k in [*keys, "shard"]) + ", before long")
-    rank = F.row_number().over(Window.partitionBy(*keys).orderBy("doc_id", "text_crc32"))
-    return rows.withColumn("rank", rank).join(F.broadcast(plan), keys).select(
-        "doc_id", "text_hash", "size", "text_crc32", "old_shard", "shard",
-        (F.col("before") + F.col("rank") - 1).alias("slot"))
+    return Moves(splits, plan, sorted({s for pair in moved for s in pair}), int(supply.sum()))
+
+
+def _placed(rows: DataFrame, moves: Moves) -> DataFrame:
+    """``rows``, which have hashes, with their blocks, new shards and the blocks' first slots."""
+    for n, (by, parts) in enumerate(moves.splits):
+        rows = _in_parts(rows, KEYS[:2 + n], by, parts)
+    return rows.join(F.broadcast(moves.plan), KEYS)
+
 
+def rewrite(docs: DataFrame, moves: Moves, old_shards: int, folder: str) -> None:
+    """Write the new shards that gain or lose documents, as ``shard=N`` folders (``_shard=N`` if the
+    documents have a column of that name); a shard whose documents all stay, and which gets no others,
+    is left as it is. A row's shard follows from its hashes, so texts are exchanged only once."""
+    files = 1 + moves.total // (FILE_BYTES * max(1, len(moves.touched)))
+    rows = docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("row"), *_hashes(old_shards))
+    _placed(rows, moves).where(F.col("shard").isin(moves.touched)) \
+        .repartition(max(1, files * len(moves.touched)), "shard", F.pmod("row", F.lit(files))) \
+        .select("doc.*", F.col("shard").alias(unused(docs, "shard"))) \
+        .write.partitionBy(unused(docs, "shard")).parquet(folder)
 
-def rewrite(docs: DataFrame, placed: DataFrame, folder: str) -> None:
-    """Write the new shards that gain or lose documents, as ``shard=N`` folders; a shard whose
-    documents all stay, and which gets no others, is left as it is."""
-    moved = placed.where("old_shard <> shard")
-    touched = moved.select("shard").union(moved.select(F.col("old_shard").alias("shard"))).distinct()
-    target = placed.join(touched, "shard", "left_semi").select("doc_id", "text_hash", "shard").distinct()
-    join_rows(docs, target, "inner").repartition("shard", F.pmod(F.xxhash64("doc_id"), F.lit(8))) \
-        .write.partitionBy("shard").parquet(folder)
+
+def reshard(docs: DataFrame, old_shards: int = OLD_SHARDS, new_shards: int = NEW_SHARDS,
+            folder: str | None = None) -> DataFrame:
+    """``doc_id, size, text_crc32, old_shard, shard, slot`` for every document. ``slot`` numbers a new
+    shard's documents from 0. With a ``folder``, the new shards are written there."""
+    text = F.coalesce("text", F.lit(""))
+    rows = settled(docs.select(
+        "doc_id", (F.octet_length(text) + FIXED_BYTES).cast("long").alias("size"),
+        F.crc32(text.cast("binary")).alias("text_crc32"), *_hashes(old_shards)))
+    moves = plan_moves(rows, old_shards, new_shards)
+    if folder:
+        rewrite(docs, moves, old_shards, folder)
+    rank = F.row_number().over(Window.partitionBy(*KEYS).orderBy("doc_id", "text_crc32"))
+    return _placed(rows, moves).withColumn("rank", rank).select(
+        "doc_id", "size", "text_crc32", "old_shard", "shard",
+        (F.col("before") + F.col("rank") - 1).alias("slot"))
 
 
 def resharded_documents(spark: SparkSession, root: str) -> DataFrame:
     """All documents moved from 16 shards by text hash to 24 shards of nearly equal bytes, which are
     written to a new folder in the session's shared one."""
-    docs = read_documents(spark, root)
-    placed = settled(reshard(docs))
-    rewrite(docs, placed, f"{shared_folder(spark)}/shards-{uuid.uuid4().hex}")
+    placed = reshard(read_documents(spark, root), folder=f"{shared_folder(spark)}/shards-{uuid.uuid4().hex}")
     return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
                          F.lit(None).cast("int").alias("grown_shard"), "old_shard")

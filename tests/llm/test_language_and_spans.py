@@ -1,6 +1,7 @@
 import hashlib
 import os
 import re
+import zlib
 from collections import Counter
 
 from pyspark.sql import functions as F
@@ -159,13 +160,13 @@ def test_resharding_is_even_gapless_and_moves_little(spark, sf001):
 
 def test_rewritten_shards_hold_every_row(spark, tmp_path):
     rows = [(i % 50 or None, f"text {i % 70}" if i % 9 else None) for i in range(400)] + [(None, "")] * 3
-    docs = spark.createDataFrame(rows, "doc_id long, text string")
-    placed = resharding.reshard(docs, 3, 5)
-    resharding.rewrite(docs, placed, str(tmp_path / "out"))
-    written = spark.read.parquet(str(tmp_path / "out"))
-    assert Counter((r.doc_id, r.text) for r in written.collect()) == Counter(rows)
-    sizes = Counter(r.shard for r in placed.collect())
-    assert Counter(r.shard for r in written.collect()) == sizes
+    docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("shard", F.lit("own"))
+    placed = resharding.reshard(docs, 3, 5, str(tmp_path / "out")).collect()
+    written = spark.read.parquet(str(tmp_path / "out")).collect()
+    assert Counter((r.doc_id, r.text, r.shard) for r in written) == Counter((*r, "own") for r in rows)
+    assert Counter((r.doc_id, zlib.crc32((r.text or "").encode()), r._shard) for r in written) == \
+        Counter((r.doc_id, r.text_crc32, r.shard) for r in placed)
+    assert Counter((r.doc_id, r["size"]) for r in placed) == Counter((i, 8 + len(t or "")) for i, t in rows)
 
 
 def test_flow_is_cheapest():
