@@ -8,8 +8,15 @@ from pyspark.sql import functions as F
 from gavel.llm.base import settled
 
 
-def _print(edges: DataFrame) -> tuple:
-    return tuple(edges.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("a", "b"))).first())
+LINKS_IN_TASK = 250_000  # a few megabytes; more links are spread over more tasks
+
+
+def _settled(edges: DataFrame) -> tuple[DataFrame, tuple]:
+    """The links computed once, in as few partitions as their number allows, and a digest of them.
+    Links that fit in a task need no exchange, which would cost more files than they have rows."""
+    edges = settled(edges)
+    now = tuple(edges.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("a", "b"))).first())
+    return edges.coalesce(1 + now[0] // LINKS_IN_TASK), now
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -17,10 +24,10 @@ def components(links: DataFrame) -> DataFrame:
     node. Each turn hangs a node's larger neighbours, then its smaller ones, on the least of
     them, until every component is a star. Minima are aggregated before they are exchanged, and
     no node's neighbours are gathered."""
-    edges = settled(links.where("a <> b").select(F.greatest("a", "b").alias("a"),
-                                                 F.least("a", "b").alias("b")).distinct())
+    edges, now = _settled(links.where("a <> b").select(F.greatest("a", "b").alias("a"),
+                                                       F.least("a", "b").alias("b")).distinct())
     before = None
-    while (now := _print(edges)) != before:
+    while now != before:
         before = now
         both = edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.min("b").alias("m")) \
@@ -29,7 +36,7 @@ def components(links: DataFrame) -> DataFrame:
                                                             F.col("m").alias("b"))
         least = hung.groupBy("a").agg(F.min("b").alias("m"))
         near = hung.join(least, "a")
-        edges = settled(near.where("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b"))
-                        .union(least.select("a", F.col("m").alias("b"))).distinct())
+        edges, now = _settled(near.where("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b"))
+                              .union(least.select("a", F.col("m").alias("b"))).distinct())
     return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).union(
         edges.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct())

@@ -3,6 +3,7 @@ from collections import Counter
 from itertools import combinations
 
 import numpy as np
+import pytest
 
 from gavel.llm import decontamination, line_templates, near_duplicates
 from gavel.llm.base import mix, words
@@ -89,7 +90,9 @@ def test_one_of_repeated_rows_is_kept(spark):
     assert near_duplicates.near_duplicate_classes(docs).where("kept").count() == len(kept)
 
 
-def test_components_of_paths_and_stars(spark):
+@pytest.mark.parametrize("in_task", [10, 250_000])
+def test_components_of_paths_and_stars(spark, monkeypatch, in_task):
+    monkeypatch.setattr("gavel.llm.components.LINKS_IN_TASK", in_task)
     links = [(i, i + 1) for i in range(40)] + [(100, 100 + i) for i in range(1, 30)] + [(7, 7)]
     got = {r.node: r.component for r in components(spark.createDataFrame(links, "a long, b long")).collect()}
     assert got == {i: 0 for i in range(41)} | {i: 100 for i in range(100, 130)}
