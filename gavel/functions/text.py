@@ -15,6 +15,9 @@ UNICODE_WHITESPACE = "".join(chr(c) for c in range(sys.maxunicode + 1) if chr(c)
 # optionally ".5". The first match anywhere in the reply wins; it is not anchored.
 SCORE_PATTERN = r"[sS]core: ([0-5](\.5)?)"
 
+# A stated score in a free form: "score" in any case, a colon among spaces and asterisks, a number.
+STATED_SCORE_PATTERN = r"[sS][cC][oO][rR][eE][ *]*:[ *:]*([0-9]+(?:\.[0-9]+)?)"
+
 
 def _c(col) -> Column:
     return F.col(col) if isinstance(col, str) else col
@@ -53,3 +56,12 @@ def extract_score(response) -> Column:
     """The first ``Score: N`` in the reply as a double in {0, 0.5, ..., 5.5}; null when there
     is none or the reply is null."""
     return F.regexp_extract(_c(response), SCORE_PATTERN, 1).try_cast("double")
+
+
+def last_stated_score(response) -> Column:
+    """The number at the last place where a reply states a score, however that is written:
+    ``**Score:** 4``, ``SCORE: 4.75``, ``Score:4``. Null when there is none, the reply is null, or the
+    number is above 5.5 (10 is no score, rather than a 1)."""
+    found = F.regexp_extract_all(_c(response), F.lit(STATED_SCORE_PATTERN), F.lit(1))
+    number = F.try_element_at(found, F.lit(-1)).try_cast("double")
+    return F.when(number <= F.lit(5.5), number)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -37,6 +39,16 @@ def classify(df: DataFrame, trim: Column | bool = False) -> DataFrame:
     )
 
 
+def rescore(outcomes: DataFrame, rule: Callable[[str], Column]) -> DataFrame:
+    """Read scores again from the responses of classified outcomes: ``rule`` takes the response
+    column's name and gives a score, or null for none. The earlier ``status`` and ``score`` become
+    ``old_status`` and ``old_score``. Only outcomes with a finished reply can change."""
+    read = F.col("old_status").isin(OK, NO_SCORE)
+    return outcomes.withColumnsRenamed({"status": "old_status", "score": "old_score"}).withColumn(
+        "score", F.when(read, rule("response")).cast("double")).withColumn(
+        "status", F.when(~read, F.col("old_status")).when(F.col("score").isNull(), F.lit(NO_SCORE)).otherwise(F.lit(OK)))
+
+
 def accepted(outcomes: DataFrame) -> DataFrame:
     return outcomes.where(F.col("status") == OK)
 

@@ -8,16 +8,22 @@ need a backend take a picklable ``factory``; the default is the deterministic dr
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gavel.functions import templates
+from gavel.functions.text import STATED_SCORE_PATTERN, last_stated_score
 from gavel.functions.text import extract_score as score_of
 from gavel.functions.text import strip_echo as strip_echo_col
 from gavel.judges import GenerationSettings, JudgeFactory
 from gavel.judges.dryrun import DryRunFactory
 from gavel.operators import generation, outcomes, prompts, records
 from gavel.plans.prompting import tokens_for
+from gavel.plans.store_reports import work_root
+from gavel.sources.store import RatingStore
 from gavel.sources.tables import TableSet
 
 GENERATED = ["id", "prompt", "raw", "finished", "error"]
@@ -94,6 +100,19 @@ def misread_scores(spark: SparkSession, root: str) -> DataFrame:
         "reply_id", "scope", "id", "score", "stated")
 
 
+def rescore_replies(spark: SparkSession, root: str, rule: Callable[[str], Column] = last_stated_score,
+                    store: RatingStore | None = None, label: str = "rescored") -> DataFrame:
+    """Status and score of every stored reply by another score rule, beside the old ones, without a
+    model call. The new outcomes are appended to ``store`` (default: a new one in the work folder)
+    under scopes of their own, ``<scope>/<label>``, so ratings by the old rule stay as they are. A
+    retried id keeps an outcome for each reply; ``row_idx`` in the store is the reply's id."""
+    store = store or RatingStore(spark, f"{work_root(spark)}/gavel-rescored/{uuid.uuid4().hex}")
+    rows = outcomes.rescore(_classified(TableSet(spark, root)), rule)
+    store.append_runs(rows.withColumns({
+        "scope": F.concat("scope", F.lit(f"/{label}")), "row_idx": F.col("reply_id")}))
+    return rows.select("reply_id", "scope", "id", "old_status", "old_score", "status", "score")
+
+
 def report_failures(spark: SparkSession, root: str) -> DataFrame:
     """The replies that did not become ratings, with the reason."""
     return outcomes.failed(_classified(TableSet(spark, root))).select(
@@ -185,6 +204,17 @@ s AS (SELECT *, CAST(regexp_extract(response, '(?s).*[sS]core: ([0-9]+(?:\\.[0-9
 SELECT reply_id, scope, id, score, stated FROM s WHERE stated <> score
 """
 
+RESCORE_REPLIES_SQL = """
+WITH c AS (""" + CLASSIFY_OUTCOMES_SQL + """),
+n AS (SELECT *, TRY_CAST(regexp_extract_all(response, '""" + STATED_SCORE_PATTERN + """', 1)[-1] AS DOUBLE) AS stated
+      FROM c),
+s AS (SELECT *, CASE WHEN status IN ('ok', 'no_score') AND stated <= 5.5 THEN stated END AS again FROM n)
+SELECT reply_id, scope, id, status AS old_status, score AS old_score,
+       CASE WHEN status IN ('error', 'unfinished') THEN status
+            WHEN again IS NULL THEN 'no_score' ELSE 'ok' END AS status, again AS score
+FROM s
+"""
+
 REPORT_FAILURES_SQL = """
 WITH c AS (""" + CLASSIFY_OUTCOMES_SQL + """)
 SELECT reply_id, scope, id, status, error, response FROM c WHERE status <> 'ok'
