@@ -138,6 +138,10 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
         "doc_id", "found", F.transform("found", lambda s: _score(F.col("text"), s)).alias("scores"))
 
 
+def _count(found: Column, kind: int) -> Column:
+    return F.size(F.filter(found, lambda s: s["kind"] == kind)).cast("long")
+
+
 def _listed(found: Column) -> Column:
     names = F.array(*map(F.lit, KINDS))
     return F.array_join(F.transform(found, lambda s: F.concat_ws(
@@ -147,8 +151,7 @@ def _listed(found: Column) -> Column:
 def document_personal_data(spark: SparkSession, root: str) -> DataFrame:
     """Counts, places and scores of the personal data in every document."""
     found = find_personal_data(read_documents(spark, root))
-    counts = [F.size(F.filter("found", lambda s, i=i: s["kind"] == i)).cast("long").alias(f"n_{k}")
-              for i, k in enumerate(KINDS[:BASE])]
+    counts = [_count(F.col("found"), i).alias(f"n_{k}") for i, k in enumerate(KINDS[:BASE])]
     base = F.filter("found", lambda s: s["kind"] < BASE)
     return found.select("doc_id", *counts, F.sha2(_listed(base), 256).alias("base_sha256"),
                         _listed(F.col("found")).alias("spans"), "scores")

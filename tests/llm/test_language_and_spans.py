@@ -47,6 +47,16 @@ def test_spans_match_the_plain_patterns(spark):
     assert [s.kind for s in rows[10].found] == [4] and rows[10].scores == [1.0]
 
 
+def test_every_kind_is_counted_by_itself(spark, tmp_path):
+    # All addresses and numbers are made up for the test.
+    texts = ["a@b.cd, 1.2.3.4 and 5.6.7.8", "card 4111 1111 1111 1111", "+1 (743) 555-3824 a@b.cd e@f.gh i@j.kl", None]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(
+        str(tmp_path / "documents.parquet"))
+    rows = personal_data.document_personal_data(spark, str(tmp_path)).orderBy("doc_id").collect()
+    assert [(r.n_email, r.n_ip, r.n_card, r.n_phone) for r in rows] == [
+        (1, 2, 0, 0), (0, 0, 1, 0), (3, 0, 0, 1), (0, 0, 0, 0)]
+
+
 def test_words_after_an_iban_are_no_part_of_it(spark):
     # Well-known sample numbers, in sentences made up for the test.
     ibans = ["DE89 3704 0044 0532 0130 00", "GB82WEST12345698765432", "NO93 8601 1117 947"]
