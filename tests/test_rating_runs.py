@@ -97,6 +97,20 @@ def test_shuffled_chunks_cover_every_row_once(spark):
     assert sorted(r.row_idx for r in rows) == list(range(9))
 
 
+def test_quick_chunks_share_commits_and_slow_ones_do_not(spark, monkeypatch):
+    from gavel.plans import rating
+
+    examples = [(f"e{i}", f"q{i}", "x") for i in range(30)]
+    for seconds, size, commits in ((1e9, 1, 4), (0, 10, 3)):
+        t, store = write_tables(spark, examples)
+        monkeypatch.setattr(rating, "COMMIT_SECONDS", seconds)
+        f = counting_factory(spark, fail_marker=None)
+        run = rate_scope(spark, t, store, "sc", f, chunk_size=size, shuffle=True)
+        assert run.committed_now == list(range(30 // size)) and f.prompts.value == 30
+        assert sorted(r.row_idx for r in run.outcomes().collect()) == list(range(30))
+        assert sum(map(len, store.commits.snapshot().commits.values())) == commits
+
+
 def test_retries(spark):
     t, store = write_tables(spark, [("a", "q", "x"), ("b", "FAIL-ME", "x")])
     rate_scope(spark, t, store, "sc", counting_factory(spark))
