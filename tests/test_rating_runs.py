@@ -130,6 +130,21 @@ def test_unknown_names_fail_before_any_model_call(spark):
     assert f.calls.value == 0
 
 
+def test_resuming_many_chunks_reads_few_folders_and_takes_few_commits(spark, monkeypatch):
+    from gavel.plans import rating
+
+    monkeypatch.setattr(rating, "COMMIT_SECONDS", 1e9)
+    t, store = write_tables(spark, [(f"e{i}", f"q{i}", "x") for i in range(30)])
+    staging = os.path.join(tempfile.mkdtemp(prefix="run-"), "staging")
+    f = counting_factory(spark, fail_marker=None)
+    rate_scope(spark, t, store, "sc", f, chunk_size=1, staging=staging, max_chunks=1)
+    done = rate_scope(spark, t, store, "sc", f, chunk_size=1, staging=staging)
+    assert done.committed_now == list(range(1, 30)) and f.prompts.value == 30
+    assert sorted(r.row_idx for r in done.outcomes().collect()) == list(range(30))
+    assert sum(map(len, store.commits.snapshot().commits.values())) == 5
+    assert len([n for n in os.listdir(f"{staging}/pending") if "=" in n]) == 1
+
+
 def test_run_that_dies_keeps_whole_chunks_and_resumes(spark):
     from judges import BrokenFactory
 
