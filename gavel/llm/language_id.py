@@ -6,13 +6,13 @@ letters matters; a text's vector is the sum of its trigrams' vectors; a language
 the sum over its training texts. A text gets the language whose prototype has the largest cosine
 with its own vector.
 
-Prototypes are learned from at most ``per_language`` documents of each language, chosen by a
-hash of their id; the bound keeps training small, and every document is then classified by its
-whole text. Texts that are null or have no letter are ``und`` with score 0. Ties go to the first
+Prototypes are learned from every labelled document, where it is read; only the sums travel. Every
+document is then classified by its whole text. Texts that are null or have no letter are ``und`` with score 0. Ties go to the first
 language in alphabetical order.
 
 To keep only text in a known language, a cosine is judged against those of labelled documents that
-training never saw: a text goes if its cosine is less than ``FLOOR`` of the median of its language.
+training never saw: a text goes if its cosine is less than ``FLOOR`` of the median of its language,
+taken over all of them.
 At 0.5, 165 of 10,000 documents in four languages went, and all of them were words or phrases
 repeated over and over; running prose stayed. Texts of fewer than ``LEAST_LETTERS`` letters have low
 cosines however clean they are, so they always stay, and so does every text with letters when there
@@ -32,7 +32,6 @@ from gavel.llm.base import mix, read_documents, unused
 
 DIMENSIONS = 1024
 LETTERS = 4096
-PER_LANGUAGE = 4000
 UNKNOWN = "und"
 FLOOR, LEAST_LETTERS = 0.5, 200
 
@@ -74,16 +73,8 @@ def text_vector(text: str | None) -> np.ndarray | None:
     return out
 
 
-def learn(docs: DataFrame, per_language: int = PER_LANGUAGE) -> dict[str, np.ndarray]:
-    """A prototype for each value of ``lang``, from up to about ``per_language`` documents each."""
-    labelled = docs.where(F.col("lang").isNotNull())
-    sizes = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
-    if not sizes:
-        return {}
-    grain = 1 << 30
-    share = F.create_map(*[F.lit(x) for k, n in sizes.items()
-                           for x in (k, min(grain, grain * per_language // n))])
-    sample = labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(grain)) < share[F.col("lang")])
+def learn(docs: DataFrame) -> dict[str, np.ndarray]:
+    """A prototype for each value of ``lang``, from all documents that have one."""
 
     def bundle(batches):
         sums: dict[str, np.ndarray] = {}
@@ -94,11 +85,12 @@ def learn(docs: DataFrame, per_language: int = PER_LANGUAGE) -> dict[str, np.nda
         if sums:
             yield pd.DataFrame({"lang": list(sums), "v": [v.tolist() for v in sums.values()]})
 
-    parts = (sample.select("lang", "text").repartition(16)
-             .mapInPandas(bundle, "lang string, v array<double>").collect())
+    sums = (docs.where(F.col("lang").isNotNull()).select("lang", "text")
+            .mapInPandas(bundle, "lang string, v array<double>")
+            .select("lang", F.posexplode("v").alias("place", "x")).groupBy("lang", "place").agg(F.sum("x").alias("x")))
     model: dict[str, np.ndarray] = {}
-    for lang, v in parts:  # whole numbers, so the order of adding doesn't matter
-        model[lang] = model.get(lang, 0) + np.array(v)
+    for lang, place, x in sums.collect():  # whole numbers, so the order of adding doesn't matter
+        model.setdefault(lang, np.zeros(DIMENSIONS))[place] = x
     return {k: v / np.linalg.norm(v) for k, v in sorted(model.items()) if v.any()}
 
 
@@ -138,15 +130,10 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
         "doc_id", "held_out", F.col("f.lang").alias("lang_pred"), F.col("f.score").alias("score"))
 
 
-def least_scores(docs: DataFrame, model: dict[str, np.ndarray],
-                 per_language: int = PER_LANGUAGE) -> dict[str, float]:
-    """For each language, ``FLOOR`` of the median score of labelled documents in it, from up to
-    about ``per_language`` of them for each language of the model."""
+def least_scores(docs: DataFrame, model: dict[str, np.ndarray]) -> dict[str, float]:
+    """For each language, ``FLOOR`` of the median score of all labelled documents in it."""
     long = docs.where(F.col("lang").isin([*model]) & (F.length("text") >= LEAST_LETTERS))
-    n, grain = long.count(), 1 << 30
-    share = min(grain, grain * per_language * len(model) // max(n, 1))
-    sample = long.where(F.pmod(F.xxhash64("doc_id"), F.lit(grain)) < share)
-    medians = sample.select(language(F.col("text"), model).alias("f")).groupBy("f.lang").agg(
+    medians = long.select(language(F.col("text"), model).alias("f")).groupBy("f.lang").agg(
         F.percentile_approx("f.score", 0.5).alias("median")).collect()
     return {r["lang"]: FLOOR * r["median"] for r in medians}
 

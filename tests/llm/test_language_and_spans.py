@@ -76,6 +76,19 @@ def test_languages_of_held_out_documents(spark, sf001):
     assert right > 0.97
 
 
+def test_every_labelled_document_counts(spark):
+    # Texts made up for the test: one in 500 has letters of its own.
+    texts = ["zyx wvu " * 30 if i % 500 == 7 else "the cat and the dog " * 12 for i in range(5000)]
+    docs = spark.createDataFrame([(i, t, "en") for i, t in enumerate(texts)], "doc_id long, text string, lang string")
+    model = language_id.learn(docs)
+    total = sum(language_id.text_vector(t) * texts.count(t) for t in set(texts))
+    assert abs(model["en"] - total / (total @ total) ** 0.5).max() < 1e-12
+    # The median lies between 2,501 good texts and 2,499 bad ones, so a part of them could miss it.
+    docs = docs.withColumn("text", F.when(F.col("doc_id") < 2501, texts[0]).otherwise(texts[7]))
+    scores = sorted(r[0] for r in docs.select(language_id.language(F.col("text"), model)["score"]).collect())
+    assert language_id.least_scores(docs, model) == {"en": language_id.FLOOR * scores[2499]}
+
+
 def test_texts_without_letters_have_no_language(spark):
     docs = spark.createDataFrame([(1, "the cat and the dog", "en"), (2, None, "en"), (3, "12 !", None),
                                   (4, "", "xx")], "doc_id long, text string, lang string")
