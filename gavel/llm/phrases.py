@@ -33,6 +33,7 @@ LEAST_COUNT = 30
 TOP = 2000
 CONTAINED_PERCENT = 80
 PAIR_BUCKETS = 1 << 27
+PART = 1 << 16  # successive buckets that are added up together
 SHARD_BYTES = 12_000_000
 BREAK = b"."
 CODES = bytes(ord(BREAK) if chr(c) in ".,;:!?\n\v\f\r" else c + 32 if 65 <= c <= 90 else c
@@ -81,20 +82,35 @@ def _pair_buckets(lang: str, ids: np.ndarray, words: np.ndarray) -> np.ndarray:
 
 
 def frequent_pairs(docs: DataFrame, least: int) -> np.ndarray:
-    """A bitmap of the buckets that hold at least ``least`` pairs."""
+    """A bitmap of the buckets that hold at least ``least`` pairs.
+
+    A shard's counts travel as arrays, one for each part of the buckets, which takes a few bytes for a
+    bucket. A shard's count matters only up to ``least``."""
+    kind = np.min_scalar_type(least)
 
     def count(batches):
         for shard in shards(batches):
             buckets, n = np.unique(_pair_buckets(*shard), return_counts=True)
-            yield pd.DataFrame({"bucket": buckets, "n": n})[buckets >= 0]
-
-    full = docs.mapInPandas(count, "bucket int, n int").groupBy("bucket").agg(F.sum("n").alias("n")) \
-        .where(F.col("n") >= least).select((F.col("bucket") + 1).alias("b"))
-    parts = full.groupBy(F.bitmap_bucket_number("b").alias("part")).agg(
-        F.bitmap_construct_agg(F.bitmap_bit_position("b")).alias("bits"))
-    out = np.zeros((PAIR_BUCKETS >> 15, 1 << 12), dtype=np.uint8)
+            buckets, n = buckets[buckets >= 0], np.minimum(n, least)[buckets >= 0].astype(kind)
+            if len(buckets):
+                parts, starts = np.unique(buckets // PART, return_index=True)
+                places = np.split((buckets % PART).astype(np.uint16), starts[1:])
+                yield pd.DataFrame({"part": parts, "places": [x.tobytes() for x in places],
+                                    "n": [x.tobytes() for x in np.split(n, starts[1:])]})
+
+    def add(rows: pd.DataFrame) -> pd.DataFrame:
+        out = []
+        for part, found in rows.groupby("part"):
+            n = np.bincount(np.frombuffer(b"".join(found["places"]), np.uint16),
+                            np.frombuffer(b"".join(found["n"]), kind), PART)
+            out.append((part, np.packbits(n >= least, bitorder="little").tobytes()))
+        return pd.DataFrame(out, columns=["part", "bits"])
+
+    parts = docs.mapInPandas(count, "part int, places binary, n binary") \
+        .groupBy(F.shiftright("part", 3)).applyInPandas(add, "part int, bits binary")
+    out = np.zeros((PAIR_BUCKETS // PART, PART // 8), dtype=np.uint8)
     for part, bits in parts.toLocalIterator():
-        out[part - 1] = np.frombuffer(bits, dtype=np.uint8)
+        out[part] = np.frombuffer(bits, dtype=np.uint8)
     return out.ravel()
 
 

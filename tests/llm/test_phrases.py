@@ -67,3 +67,12 @@ def test_phrases_do_not_depend_on_the_size_of_shards(monkeypatch):
 
 def test_no_documents_no_phrases(spark):
     assert phrases.collocations(spark.createDataFrame([], "text string, lang string, phrase int")).count() == 0
+
+
+def test_pairs_are_added_up_over_tasks(spark):
+    from gavel.llm.phrases import frequent_pairs
+
+    # Texts made up for the test: "a b" occurs 300 times, "c d" 299 times.
+    docs = spark.createDataFrame([("en", "a b. c d")] * 299 + [("en", "a b")], "lang string, text string").repartition(5)
+    bits = [int(frequent_pairs(docs, least).view("uint8").astype(bool).sum()) for least in (299, 300, 301)]
+    assert bits == [2, 1, 0]
