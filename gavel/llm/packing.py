@@ -15,11 +15,12 @@ Null texts are packed as empty ones: an end token. Equal rows are separate docum
 from __future__ import annotations
 
 import zlib
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -27,7 +28,9 @@ from gavel.llm.base import read_documents
 from gavel.llm.tokens import codec, tokenizer_file
 
 GROUP_DOCUMENTS = 4096
-PIECE = "piece int, start long, length long, ids_crc32 long, ids array<int>"
+DOCUMENTS_AT_ONCE = 256  # tokenized before their pieces leave the task's memory
+PIECE = [T.StructField("piece", T.IntegerType()), *[T.StructField(c, T.LongType()) for c in ("start", "length", "ids_crc32")]]
+IDS = T.StructField("ids", T.ArrayType(T.IntegerType()))
 
 
 def cut(n: int, size: int) -> list[tuple[int, int]]:
@@ -36,21 +39,33 @@ def cut(n: int, size: int) -> list[tuple[int, int]]:
     return [(0, first), *((s, size) for s in range(first, n, size))] if n else []
 
 
-def token_pieces(text: Column, path: str, size: int, end_id: int, with_ids: bool = True) -> Column:
-    """A text column as an array of its pieces; ``ids`` is null unless asked for."""
+def pieces_of(rows: pa.RecordBatch, path: str, size: int, end_id: int, with_ids: bool) -> Iterator[pa.RecordBatch]:
+    """The pieces of the rows' texts, those of a few documents at a time."""
+    coder = codec(path)
+    for first in range(0, len(rows), DOCUMENTS_AT_ONCE):
+        some, found, all_ids = rows.slice(first, DOCUMENTS_AT_ONCE), [], []
+        for row, text in enumerate(some["text"]):
+            ids = np.array([*coder.ids(text.as_py() or ""), end_id], dtype="<u4")
+            all_ids.append(ids)
+            found += [(row, i, s, n, zlib.crc32(ids[s:s + n])) for i, (s, n) in enumerate(cut(len(ids), size))]
+        row, piece, start, length, digest = np.array(found).T
+        out = {"doc_id": some["doc_id"].take(pa.array(row)), "piece": piece.astype(np.int32), "start": start,
+               "length": length, "ids_crc32": digest}
+        if with_ids:
+            ends = np.cumsum([0, *length], dtype=np.int32)
+            out["ids"] = pa.ListArray.from_arrays(ends, np.concatenate(all_ids).astype(np.int32))
+        yield pa.RecordBatch.from_pydict(out)
 
-    @F.pandas_udf(f"array<struct<{PIECE.replace(' ', ':').replace(',:', ',')}>>")
-    def pieces(texts: pd.Series) -> pd.Series:
-        coder, out = codec(path), []
-        for text in texts:
-            ids = np.array([*coder.ids(text or ""), end_id], dtype="<u4")
-            parts = [(s, n, ids[s:s + n]) for s, n in cut(len(ids), size)]
-            out.append([{"piece": i, "start": s, "length": n, "ids_crc32": zlib.crc32(p.tobytes()),
-                         "ids": p.astype("int32") if with_ids else None}
-                        for i, (s, n, p) in enumerate(parts)])
-        return pd.Series(out)
 
-    return pieces(text)
+def token_pieces(docs: DataFrame, path: str, size: int, end_id: int, with_ids: bool = True) -> DataFrame:
+    """``doc_id`` and the place, digest and, if asked for, token ids of every document's pieces."""
+
+    def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in batches:
+            yield from pieces_of(rows, path, size, end_id, with_ids)
+
+    schema = T.StructType([docs.schema["doc_id"], *PIECE, *([IDS] if with_ids else [])])
+    return docs.select("doc_id", "text").mapInArrow(pieces, schema)
 
 
 def best_fit(needs: np.ndarray, capacity: np.ndarray, weights: np.ndarray,
@@ -92,27 +107,26 @@ def pack(pieces: DataFrame, n_groups: int, keys: Sequence[str], tokens: int, doc
     if attention < tokens ** 2 and pieces.where(F.col("length") ** 2 > attention).head(1):
         raise ValueError("a piece costs more attention than a sequence allows")
 
-    def place(group: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values(["length", *keys], ascending=[False, *[True] * len(keys)])
-        n = rows["length"].to_numpy(dtype=float)
-        bins, offsets = best_fit(np.stack([n, np.ones_like(n), n * n], axis=1), capacity,
-                                 np.array(weights), measure)
-        return rows.drop(columns="_group").assign(sequence_id=(group[0] << 32) + bins, offset=offsets)
+    def place(group: tuple, rows: pa.Table) -> pa.Table:
+        order = pc.sort_indices(rows, [("length", "descending"), *[(k, "ascending") for k in keys]]).to_numpy()
+        n = rows["length"].to_numpy()[order].astype(float)
+        bins, offsets = np.empty((2, len(n)), dtype=np.int64)
+        bins[order], offsets[order] = best_fit(np.stack([n, np.ones_like(n), n * n], axis=1), capacity,
+                                               np.array(weights), measure)
+        return rows.drop_columns("_group").append_column(
+            "sequence_id", pa.array((group[0].as_py() << 32) + bins)).append_column("offset", pa.array(offsets))
 
     schema = T.StructType([*pieces.schema.fields, T.StructField("sequence_id", T.LongType()),
                            T.StructField("offset", T.LongType())])
     group = F.pmod(F.xxhash64(*keys), F.lit(n_groups)).alias("_group")
-    return pieces.select("*", group).groupBy("_group").applyInPandas(place, schema)
+    return pieces.select("*", group).groupBy("_group").applyInArrow(place, schema)
 
 
 def pack_documents(docs: DataFrame, path: str, tokens: int = 1024, documents: int = 1024,
                    end_id: int = 2, with_ids: bool = False) -> DataFrame:
     """One row per piece of every document, with its place in a sequence."""
     n_groups = 1 + docs.count() // GROUP_DOCUMENTS
-    pieces = token_pieces(F.col("text"), path, tokens, end_id, with_ids)
-    rows = docs.select("doc_id", F.explode(pieces).alias("p")).select("doc_id", "p.*")
-    if not with_ids:
-        rows = rows.drop("ids")
+    rows = token_pieces(docs, path, tokens, end_id, with_ids)
     return pack(rows, n_groups, ["doc_id", "piece", "ids_crc32"], tokens, documents, tokens ** 2)
 
 

@@ -1,7 +1,9 @@
 import os
 import random
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from gavel.llm import packing, token_counts, training_order
@@ -70,6 +72,17 @@ def test_every_document_is_packed_once(spark):
     assert packing.pack_documents(docs.limit(0), tokenizer_file(BYTES)).count() == 0
 
 
+def test_pieces_take_little_memory():
+    n, path = 4000, tokenizer_file(BYTES)
+    rows, coder = pa.RecordBatch.from_pydict({"doc_id": range(n), "text": ["some words " * 150] * n}), codec(path)
+    tracemalloc.start()
+    n_ids = sum(len(piece["ids"].flatten()) for piece in packing.pieces_of(rows, path, 64, 2, with_ids=True))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert n_ids == n * (1 + len(coder.ids("some words " * 150)))
+    assert peak < 4 * n_ids  # less than the ids of all documents
+
+
 def test_best_fit_respects_every_capacity():
     rng = np.random.default_rng(3)
     for measure in ("norm", "dot"):
