@@ -28,7 +28,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gavel.llm.base import SHINGLE_WORDS, join_rows, mix, read_documents, settled, words
@@ -144,25 +144,36 @@ def _alike(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
     return both.where(~short).where(shared >= least).select("a", "b")
 
 
-def _by_rare_shingles(members: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
-    """Pairs ``(a, b)`` of different classes among ``members`` (``key, class``), with every pair that
-    has the similarity. Shingles are ordered from rare to common. Two similar sets share one that
-    lies so early in both that enough others can follow it."""
+def _first_shingles(members: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """The shingles ``e`` that come so early in a member's set, from rare to common, that enough others
+    can follow them for a similar set. ``left`` counts the set's shingles from there on; ``short`` marks
+    those that are early enough for a similar set of at least the same size."""
     each = members.join(sets, "key").select("key", "class", F.explode("elements").alias("e"))
-    each = each.join(each.groupBy("e").agg(F.count(F.lit(1)).alias("n")), "e")
+    each = each.withColumn("n", F.count(F.lit(1)).over(Window.partitionBy("e")))
     ordered = each.groupBy("key", "class").agg(F.sort_array(F.collect_list(F.struct("n", "e"))).alias("all"))
     size = F.size("all")
     first = F.slice("all", F.lit(1), (size - F.ceil(size * similarity - 1e-6) + 1).cast("int"))
-    early = settled(ordered.select("key", "class", size.alias("size"), F.posexplode(first).alias("place", "s"))
-                    .where("s.n > 1").select("key", "class", "s.e", (F.col("size") - F.col("place")).alias("left"), "size"))
+    left = F.col("size") - F.col("place")
+    return ordered.select("key", "class", size.alias("size"), F.posexplode(first).alias("place", "s")).where("s.n > 1") \
+        .select("key", "class", "s.e", left.alias("left"), "size",
+                (left * (1 + similarity) >= F.col("size") * 2 * similarity - 1e-6).alias("short"))
+
+
+def _by_rare_shingles(members: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """Pairs ``(a, b)`` of different classes among ``members`` (``key, class``), with every pair that
+    has the similarity. Two similar sets share a shingle that is among the first of both, and the
+    smaller set has it among its very first, so sets that only differ too much hardly ever meet."""
+    early = settled(_first_shingles(members, sets, similarity))
     # A shingle's largest class is only joined with its other classes, never with itself.
     main = early.groupBy("e", "class").agg(F.count(F.lit(1)).alias("n")).groupBy("e").agg(
         F.max_by("class", "n").alias("main"), F.count(F.lit(1)).alias("classes")).where("classes > 1")
-    early = early.join(main.select("e", "main"), "e")
-    other = early.select("e", *[F.col(c).alias(f"other_{c}") for c in ("key", "class", "left", "size")])
+    early = early.join(main.select("e", "main"), "e").withColumn("in_main", F.col("class") == F.col("main"))
+    meets = F.when(F.col("in_main"), F.array(F.lit(False))).otherwise(F.array(F.lit(False), F.lit(True)))
+    small = early.where("short").select("e", "key", "class", "left", "size", F.explode(meets).alias("in_main"))
+    large = early.select("e", "in_main", *[F.col(c).alias(f"other_{c}") for c in ("key", "class", "left", "size")])
     enough = F.least("left", "other_left") * (1 + similarity) >= (F.col("size") + F.col("other_size")) * similarity - 1e-6
-    once = (F.col("other_class") == F.col("main")) | (F.col("class") < F.col("other_class"))
-    return early.where("class <> main").join(other, "e").where(once & enough).select(
+    once = F.struct("size", "key") < F.struct(F.col("other_size").alias("size"), F.col("other_key").alias("key"))
+    return small.join(large, ["e", "in_main"]).where(once & enough & (F.col("class") != F.col("other_class"))).select(
         F.col("key").alias("a"), F.col("other_key").alias("b"))
 
 

@@ -79,6 +79,21 @@ def test_pairs_in_crowded_buckets_are_found(spark):
     assert want and found == want and len(want) < len(texts) ** 2 / 4
 
 
+def test_texts_that_differ_a_little_too_much_do_not_meet(spark):
+    rng = random.Random(15)
+    base, texts = prose(rng, 104).split(), []
+    for _ in range(60):
+        w = list(base)
+        for k in rng.sample(range(4, 100, 5), 3):
+            w[k] = prose(rng, 1)
+        texts.append(" ".join(w))
+    docs = spark.createDataFrame(list(enumerate(texts)), "key long, text string")
+    sets = docs.select("key", near_duplicates.shingle_set("text").alias("elements"))
+    first = near_duplicates._first_shingles(docs.selectExpr("key", "key as class"), sets, 0.8)
+    assert first.count() >= 60 and first.where("short").isEmpty()
+    assert first._jdf.queryExecution().sparkPlan().toString().count("Join") == 1  # shingles are counted without a join
+
+
 def test_one_of_repeated_rows_is_kept(spark):
     rng = random.Random(13)
     a, b, c = (prose(rng, 40) for _ in range(3))
