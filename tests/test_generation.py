@@ -1,9 +1,10 @@
 """The model stage: every row judged once, group retries, row-wise errors, load failures."""
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from gavel.judges import GenerationSettings
+from gavel.judges import Generation, GenerationSettings
 from gavel.operators import generation, outcomes
 from judges import BrokenFactory, counting_factory
 
@@ -24,6 +25,20 @@ def test_every_row_is_judged_once(spark, n):
     assert f.prompts.value == n
 
 
+@pytest.mark.parametrize("stage, size, most", [(generation._batched_fn, 300, 300), (generation._batched_fn, 7, 128),
+                                               (generation._rowwise_fn, 1, 128)])
+def test_replies_of_a_batch_leave_in_parts(stage, size, most):
+    class Echo:
+        def generate(self, prompts, settings):
+            return [Generation(p) for p in prompts]
+
+    batches = [pd.DataFrame({"prompt": [f"{k}.{i}" for i in range(1000)]}) for k in range(2)]
+    parts = list(stage(Echo, GenerationSettings(group_size=size))(iter(batches)))
+    assert max(map(len, parts)) <= most
+    out = pd.concat(parts)
+    assert out["raw"].tolist() == out["prompt"].tolist() == [p for b in batches for p in b["prompt"]]
+
+
 def test_failed_group_is_retried_row_by_row(spark):
     f = counting_factory(spark)
     out = generation.generate(prompts(spark, 300, fail={5, 250}), f, generation.BATCHED,
