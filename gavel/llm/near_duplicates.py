@@ -24,10 +24,11 @@ if rows are repeated or have no id.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -42,7 +43,7 @@ TABLE = 32
 SLICE_WORDS = 100_000  # sketched at a time, which takes about 30 MB
 
 
-def _slices(texts: pd.Series) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _slices(texts: Iterable[str | None]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Hashes of the words of successive texts, and how many words each text has."""
     flat, sizes = [], []
     for text in texts:
@@ -122,15 +123,15 @@ def shingle_set(text: Column) -> Column:
     """The shingle multiset as a set of numbers: the k-th occurrence of a shingle is an element
     of its own, so set operations give multiset results."""
 
-    @F.pandas_udf("array<int>")
-    def sets(texts: pd.Series) -> pd.Series:
-        out = []
-        for hashes, sizes in _slices(texts):
+    @F.arrow_udf("array<int>")
+    def sets(texts: pa.Array) -> pa.Array:
+        out = [np.zeros(0, dtype=np.int32)]
+        for hashes, sizes in _slices(text.as_py() for text in texts):
             for s, e in zip(sizes, np.cumsum(sizes)):
                 keys, n = _shingles(hashes[e - s:e])
                 nth = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
                 out.append((mix(np.repeat(keys, n) + mix(nth)) >> np.uint64(32)).astype(np.uint32).view(np.int32))
-        return pd.Series(out)
+        return pa.ListArray.from_arrays(np.cumsum([len(s) for s in out], dtype=np.int32), np.concatenate(out))
 
     return sets(text)
 

@@ -16,9 +16,9 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator, Sequence
+from itertools import groupby, pairwise
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -98,6 +98,19 @@ def best_fit(needs: np.ndarray, capacity: np.ndarray, weights: np.ndarray,
     return bins, offsets
 
 
+def groups_of(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.Table]]:
+    """Rows sorted by ``_group``, a group at a time. They stay in Arrow arrays: as lists, token ids
+    take ten times the memory."""
+
+    def parts() -> Iterator[pa.RecordBatch]:
+        for rows in batches:
+            ends = np.flatnonzero(np.diff(rows["_group"].to_numpy(), append=-1)) + 1
+            yield from (rows.slice(a, b - a) for a, b in pairwise([0, *ends]))
+
+    for group, rows in groupby(parts(), lambda part: part["_group"][0].as_py()):
+        yield group, pa.Table.from_batches(rows)
+
+
 def pack(pieces: DataFrame, n_groups: int, keys: Sequence[str], tokens: int, documents: int,
          attention: int, weights: Sequence[float] = (1.0, 0.001, 0.001),
          measure: str = "norm") -> DataFrame:
@@ -107,17 +120,21 @@ def pack(pieces: DataFrame, n_groups: int, keys: Sequence[str], tokens: int, doc
     if attention < tokens ** 2 and pieces.where(F.col("length") ** 2 > attention).head(1):
         raise ValueError("a piece costs more attention than a sequence allows")
 
-    def place(group: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values(["length", *keys], ascending=[False, *[True] * len(keys)])
-        n = rows["length"].to_numpy(dtype=float)
-        bins, offsets = best_fit(np.stack([n, np.ones_like(n), n * n], axis=1), capacity,
-                                 np.array(weights), measure)
-        return rows.drop(columns="_group").assign(sequence_id=(group[0] << 32) + bins, offset=offsets)
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for group, rows in groups_of(batches):
+            order = rows.select(["length", *keys]).to_pandas().sort_values(
+                ["length", *keys], ascending=[False, *[True] * len(keys)]).index.to_numpy()
+            n = rows["length"].to_numpy()[order].astype(float)
+            bins, offsets = np.empty((2, len(n)), dtype=np.int64)
+            bins[order], offsets[order] = best_fit(np.stack([n, np.ones_like(n), n * n], axis=1), capacity,
+                                                   np.array(weights), measure)
+            yield from rows.drop_columns("_group").append_column(
+                "sequence_id", pa.array((group << 32) + bins)).append_column("offset", pa.array(offsets)).to_batches()
 
     schema = T.StructType([*pieces.schema.fields, T.StructField("sequence_id", T.LongType()),
                            T.StructField("offset", T.LongType())])
     group = F.pmod(F.xxhash64(*keys), F.lit(n_groups)).alias("_group")
-    return pieces.select("*", group).groupBy("_group").applyInPandas(place, schema)
+    return pieces.select("*", group).repartition("_group").sortWithinPartitions("_group").mapInArrow(place, schema)
 
 
 def pack_documents(docs: DataFrame, path: str, tokens: int = 1024, documents: int = 1024,

@@ -83,6 +83,21 @@ def test_pieces_take_little_memory():
     assert peak < 4 * n_ids  # less than the ids of all documents
 
 
+def test_groups_come_whole_and_take_little_memory():
+    sizes, width = {3: 700, 5: 2100, 8: 200}, 500
+    n = sum(sizes.values())
+    ids = pa.ListArray.from_arrays(np.arange(n + 1, dtype=np.int32) * width, np.arange(n * width, dtype=np.int32))
+    rows = pa.RecordBatch.from_pydict({"_group": np.repeat([*sizes], [*sizes.values()]), "ids": ids})
+    batches = [rows.slice(0, 0), *(rows.slice(i, 1000) for i in range(0, n, 1000))]
+    tracemalloc.start()
+    found = [(group, len(part), part["ids"].nbytes) for group, part in packing.groups_of(iter(batches))]
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert [f[:2] for f in found] == [*sizes.items()]
+    assert all(size >= 4 * width * n_rows for _, n_rows, size in found)
+    assert peak < n * width  # a Python number for each id would take many times that
+
+
 def test_best_fit_respects_every_capacity():
     rng = np.random.default_rng(3)
     for measure in ("norm", "dot"):
