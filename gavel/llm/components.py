@@ -23,20 +23,23 @@ def components(links: DataFrame) -> DataFrame:
     """``node, component`` for every node of the links ``(a, b)``; the component is its least
     node. Each turn hangs a node's larger neighbours, then its smaller ones, on the least of
     them, until every component is a star. Minima are aggregated before they are exchanged, and
-    no node's neighbours are gathered."""
+    no node's neighbours are gathered. Rows are doubled in place, since a union would put links
+    that fit in a task into several partitions."""
     edges, now = _settled(links.where("a <> b").select(F.greatest("a", "b").alias("a"),
                                                        F.least("a", "b").alias("b")).distinct())
     before = None
     while now != before:
         before = now
-        both = edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        both = edges.select(F.inline(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))))
         least = both.groupBy("a").agg(F.min("b").alias("m")) \
             .select("a", F.least("a", "m").alias("m"))
         hung = both.where("b > a").join(least, "a").select(F.col("b").alias("a"),
                                                             F.col("m").alias("b"))
+        if now[0] < LINKS_IN_TASK:  # already one partition, which the next join only sees if told so
+            hung = hung.coalesce(1)
         least = hung.groupBy("a").agg(F.min("b").alias("m"))
-        near = hung.join(least, "a")
-        edges, now = _settled(near.where("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b"))
-                              .union(least.select("a", F.col("m").alias("b"))).distinct())
+        edges, now = _settled(hung.join(least, "a").select(F.inline(F.array(
+            F.struct("a", F.col("m").alias("b")), F.struct(F.col("b").alias("a"), F.col("m").alias("b")))))
+            .where("a <> b").distinct())
     return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).union(
         edges.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct())

@@ -202,8 +202,6 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
             links = known.toDF("a", "b")  # stars say the same as the links and settle faster
             here = members.join(known, members["key"] == known["node"], "left").select(
                 "bucket", "key", "n", F.coalesce("component", "key").alias("class"))
-            mixed = here.groupBy("bucket").agg(F.min("class").alias("x"), F.max("class").alias("y"))
-            here = here.join(mixed.where("x <> y").select("bucket"), "bucket")
         else:
             here = members.withColumn("class", F.col("key"))
         if turn < PIVOT_ROUNDS:
@@ -212,7 +210,8 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
             pairs = here.join(pivot, "bucket").where(F.col("class") != F.col("p.class")).select(
                 F.col("key").alias("a"), F.col("p.key").alias("b"))
         else:
-            here = settled(here.select("bucket", "key", "n", "class"))
+            mixed = here.groupBy("bucket").agg(F.min("class").alias("x"), F.max("class").alias("y"))
+            here = settled(here.join(mixed.where("x <> y"), "bucket").select("bucket", "key", "n", "class"))
             small = here.where(F.col("n") <= TABLE).drop("n")
             pairs = small.join(small.toDF("bucket", "b", "other"), "bucket").where(F.col("class") < F.col("other")) \
                 .select(F.col("key").alias("a"), "b")

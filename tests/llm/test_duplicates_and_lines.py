@@ -1,12 +1,14 @@
 import random
+import time
 from collections import Counter
 from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from gavel.llm import decontamination, line_templates, near_duplicates
-from gavel.llm.base import mix, words
+from gavel.llm.base import mix, settled, words
 from gavel.llm.components import components
 
 
@@ -113,6 +115,36 @@ def test_components_of_paths_and_stars(spark, monkeypatch, in_task):
     assert got == {i: 0 for i in range(41)} | {i: 100 for i in range(100, 130)}
 
 
+def test_few_links_stay_in_one_partition(spark, monkeypatch):
+    parts = []
+
+    def counted(df):
+        out = settled(df)
+        parts.append(out.rdd.getNumPartitions())
+        return out
+
+    monkeypatch.setattr("gavel.llm.components.settled", counted)
+    components(spark.createDataFrame([(i, i + 1) for i in range(40)], "a long, b long"))
+    assert len(parts) > 2 and set(parts[1:]) == {1}
+
+
+def test_settled_rows_leave_no_exchange_on_disk(spark):
+    disk = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+
+    def exchanged():
+        files = disk.getAllFiles()
+        return {name for i in range(files.size()) if (name := files.apply(i).getName()).startswith("shuffle_")}
+
+    before = exchanged()
+    rows = settled(spark.range(1000).groupBy((F.col("id") % 10).alias("k")).count())
+    for _ in range(50):
+        if not exchanged() - before:
+            break
+        time.sleep(0.2)
+    assert not exchanged() - before
+    assert {tuple(r) for r in rows.collect()} == {(k, 100) for k in range(10)}
+
+
 def test_passages_with_substitutions_are_found(spark):
     rng = random.Random(7)
     items = [(i, prose(rng, n)) for i, n in enumerate([40, 13, 12, 7, 5, 4])] + [(9, None)]
